@@ -98,3 +98,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the session's checkpoint folder (never local)."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_scratch(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Write an intermediate table to a fresh folder of this run and read it back.
+
+    Each call gets its own folder, so a job that stages the same step twice
+    never overwrites files that an earlier DataFrame still reads.
+    """
+    return write_table(df, spark, name, path=run_path(spark, name))

@@ -8,8 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.config import work_path, write_table
+from basketlens.config import work_path, write_scratch, write_table
 from basketlens.operators import business as bx
+from basketlens.operators import density as dn
+from basketlens.operators import gates
 from basketlens.operators import segment as sg
 from basketlens.plans.features import feature_matrix_all
 
@@ -21,7 +23,7 @@ def standardise_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised points written once, so repeated model fits re-read them."""
-    return write_table(standardise_features(spark, data_dir), spark, "standardised_features")
+    return write_scratch(standardise_features(spark, data_dir), spark, "standardised_features")
 
 
 def segment_model_path(spark: SparkSession) -> str:
@@ -31,7 +33,7 @@ def segment_model_path(spark: SparkSession) -> str:
 def train_segments(spark: SparkSession, matrix: DataFrame, k: int = 5, seed: int = 42,
                    model_dir: str | None = None) -> tuple[sg.SegmentModel, DataFrame]:
     """Fit scaler and k-means, save the model, write labels and profiles."""
-    matrix = write_table(matrix, spark, "segment_training_rows")
+    matrix = write_scratch(matrix, spark, "segment_training_rows")
     model = sg.SegmentModel.fit(matrix, k, seed)
     model.save(spark, model_dir or segment_model_path(spark))
     labels = write_table(model.transform(matrix), spark, "segment_labels")
@@ -56,7 +58,7 @@ def assign_segments(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fitted model, load it back in a new session and compare labels."""
-    matrix = write_table(feature_matrix_all(spark, data_dir), spark, "segment_training_rows")
+    matrix = write_scratch(feature_matrix_all(spark, data_dir), spark, "segment_training_rows")
     model = sg.SegmentModel.fit(matrix)
     path = work_path(spark, "models", "customer_segments_roundtrip")
     model.save(spark, path)
@@ -97,3 +99,18 @@ def silhouette_exact(spark: SparkSession, data_dir: str, labels: DataFrame) -> D
 def silhouette_squared(spark: SparkSession, data_dir: str, labels: DataFrame) -> DataFrame:
     pts = _points(spark, data_dir).join(labels.select("customer_id", "cluster"), "customer_id")
     return sg.silhouette_squared(pts).select("silhouette", "n_points", F.col("n_clusters").cast("int"))
+
+
+def dbscan_segments(spark: SparkSession, data_dir: str, eps: float = 0.5, min_points: int = 5) -> DataFrame:
+    """Density-based segments of the standardised customers (noise is -1)."""
+    return write_table(dn.dbscan(_points(spark, data_dir), eps, min_points), spark, "dbscan_segments")
+
+
+def segmentation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    points = _points(spark, data_dir)
+    labels = write_scratch(dn.dbscan(points), spark, "dbscan_labels")
+    return dn.segmentation_metrics(labels, points)
+
+
+def small_segment_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gates.small_segment_check(dbscan_segments(spark, data_dir))
