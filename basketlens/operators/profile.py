@@ -173,3 +173,35 @@ def approx_median_impute(current: DataFrame, columns=MEASURES, key: str = "trans
         m = current.select(F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy)).scalar()
         out.append(F.coalesce(F.col(c).cast("double"), m).alias(c))
     return current.select(*out)
+
+
+def feature_drift_psi(current: DataFrame, period_a: tuple, period_b: tuple, columns=MEASURES,
+                      bins: int = 10, floor: float = 1e-6, threshold: float = 0.10) -> DataFrame:
+    """Population stability index of each measure between two date periods.
+
+    Bins are equal-width over the joint min..max of both periods; shares are
+    floored at ``floor``; drift is flagged above ``threshold``.  One
+    aggregation gives the bounds, one ``groupBy`` the bin counts, and the
+    bin grid comes from ``sequence`` so empty bins take part.
+    """
+    period = (F.when(F.col("date").between(F.lit(period_a[0]), F.lit(period_a[1])), "a")
+              .when(F.col("date").between(F.lit(period_b[0]), F.lit(period_b[1])), "b"))
+    rows = current.select(period.alias("p"), *columns).filter(F.col("p").isNotNull())
+    stacked = rows.select("p", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in columns])))
+    stacked = stacked.filter(F.col("x").isNotNull())
+    bounds = stacked.groupBy("feature").agg(
+        F.min("x").alias("lo"), F.max("x").alias("hi"),
+        F.count_if(F.col("p") == "a").alias("n_a"), F.count_if(F.col("p") == "b").alias("n_b"))
+    b = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
+        F.least(F.floor(bins * (F.col("x") - F.col("lo")) / (F.col("hi") - F.col("lo"))), F.lit(bins - 1)))
+    counts = (stacked.join(F.broadcast(bounds.select("feature", "lo", "hi")), "feature")
+              .groupBy("feature", b.cast("int").alias("bin"))
+              .agg(F.count_if(F.col("p") == "a").alias("ca"), F.count_if(F.col("p") == "b").alias("cb")))
+    grid = bounds.select("feature", "n_a", "n_b", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    cells = grid.join(counts, ["feature", "bin"], "left")
+    pa = F.greatest(F.coalesce(F.col("ca"), F.lit(0)) / F.col("n_a"), F.lit(floor))
+    pb = F.greatest(F.coalesce(F.col("cb"), F.lit(0)) / F.col("n_b"), F.lit(floor))
+    out = cells.groupBy("feature").agg(F.sum((pb - pa) * F.log(pb / pa)).alias("psi"),
+                                       F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
+    return out.select("feature", "psi", (F.col("psi") > threshold).alias("drift"), "n_a", "n_b")

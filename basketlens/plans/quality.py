@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,7 +140,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
+    except AnalysisException:
         return False
 
 
@@ -164,3 +166,9 @@ def customer_master_upsert(spark: SparkSession, data_dir: str, master_dir: str |
 
 def customer_master_path(spark: SparkSession) -> str:
     return work_path(spark, "tables", "customer_master")
+
+
+def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of purchase measures between the first and second half of the trade year."""
+    return prof.feature_drift_psi(_current(spark, data_dir), (dt.date(2023, 1, 1), dt.date(2023, 6, 30)),
+                                  (dt.date(2023, 7, 1), dt.date(2023, 12, 31)))
