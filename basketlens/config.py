@@ -107,3 +107,32 @@ def write_scratch(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     never overwrites files that an earlier DataFrame still reads.
     """
     return write_table(df, spark, name, path=run_path(spark, name))
+
+
+_SHIPPED: dict[str, set] = {}
+
+
+def ship_code(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable by the executors' Python workers.
+
+    Steps that run Python on executors (pandas UDFs, the REST data source,
+    the factorisation blocks) import this package there.  The package is
+    zipped on the driver and added with ``addPyFile`` once per application.
+    """
+    import zipfile
+
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    app = spark.sparkContext.applicationId
+    done = _SHIPPED.setdefault(app, set())
+    if package_dir in done:
+        return
+    name = os.path.basename(package_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="pyfiles-"), f"{name}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(target)
+    done.add(package_dir)

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.config import checkpoint
+from basketlens.config import checkpoint, ship_code
 from basketlens.functions.ordering import with_global_position
 from basketlens.operators.segment import silhouette_from_sums, silhouette_sums
 
@@ -68,6 +68,7 @@ def neighbour_pairs(vectors: DataFrame, eps: float, block_size: int = 2048) -> D
             out_b.append(kr[j])
         return pd.DataFrame({"a": np.concatenate(out_a), "b": np.concatenate(out_b)})
 
+    ship_code(vectors.sparkSession)
     return rows.unionByName(cols).groupBy("bi", "bj").applyInPandas(near, "a string, b string")
 
 

@@ -23,6 +23,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.config import ship_code
 from basketlens.functions.ordering import with_global_position
 
 
@@ -176,6 +177,7 @@ def silhouette_squared(points: DataFrame, label: str = "cluster") -> DataFrame:
             s = np.where((n_own > 1) & (m > 0) & np.isfinite(b), (b - a) / np.where(m > 0, m, 1), 0.0)
             yield pd.DataFrame({"s": s})
 
+    ship_code(points.sparkSession)
     per = points.select("features", label).mapInPandas(score, "s double")
     return per.agg(F.avg("s").alias("silhouette"), F.count(F.lit(1)).alias("n_points")).select(
         "silhouette", "n_points", F.lit(len(labels)).alias("n_clusters"))
@@ -227,6 +229,7 @@ def silhouette_sums(points: DataFrame, labels: str = "labels", block_size: int =
                                          "dsum": d[:, mask].sum(1), "cnt": int(mask.sum())}))
         return pd.concat(out, ignore_index=True)
 
+    ship_code(points.sparkSession)
     schema = "customer_id string, t int, own int, c int, dsum double, cnt long"
     sums = rows.unionByName(cols).groupBy("bi", "bj").applyInPandas(block_pair, schema)
     return sums.groupBy("customer_id", "t", "own", "c").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
