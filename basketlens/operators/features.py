@@ -54,14 +54,20 @@ def rfm_for_period(current: DataFrame, start: dt.date, end: dt.date) -> DataFram
     return rows.groupBy("customer_id").agg(*_rfm_aggs(F.lit(end + dt.timedelta(days=1))))
 
 
-def rfm_snapshot(current: DataFrame) -> DataFrame:
-    """RFM against the latest purchase date of the data (a scalar subquery)."""
-    rows = _with_customer(current)
-    snapshot = rows.select(F.max("date")).scalar()
-    per = rows.groupBy("customer_id").agg(
+def rfm_snapshot(current: DataFrame, stage=None) -> DataFrame:
+    """RFM against the latest purchase date of the data.
+
+    The snapshot date is a scalar subquery over the per-customer aggregate;
+    ``stage`` may persist that aggregate so the subquery reads it instead of
+    recomputing the purchases.
+    """
+    per = _with_customer(current).groupBy("customer_id").agg(
         F.max("date").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("amount").alias("monetary"))
+    if stage is not None:
+        per = stage(per)
+    snapshot = per.select(F.max("last_purchase")).scalar()
     return per.select(
         "customer_id", "last_purchase",
         F.datediff(snapshot, F.col("last_purchase")).alias("recency_days"),
@@ -260,26 +266,51 @@ def region_codes(shoppers: DataFrame) -> DataFrame:
 
 
 def feature_matrix_active(current: DataFrame, shoppers: DataFrame, catalogue: DataFrame,
-                          promo_offers: DataFrame) -> DataFrame:
+                          promo_offers: DataFrame, stage=None) -> DataFrame:
     """One feature row per customer with current purchases.
 
     Snapshot RFM with scaled CLV, last-wins promotion sensitivity, basket
     figures, age and region code of the latest shopper version, and absolute
     category spend.  Every remaining null becomes 0.
+
+    All purchase figures come from one aggregation by customer (after the
+    catalogue join and the last-promotion range join, grouped per
+    transaction on the de-duplication's partitioning).  ``stage`` may
+    persist that per-customer result (for example as a written table), so
+    the snapshot date and the CLV min and max, scalar subqueries over it,
+    read the small table instead of recomputing the purchases.
     """
-    clv = clv_scaled(rfm_snapshot(current))
-    promo = promo_sensitivity_last(current, promo_offers)
-    basket = basket_stats(current)
-    spend = category_spend(current, catalogue)
+    last = last_promo_per_product(promo_product_explode(promo_offers))
+    rows = _with_customer(current).select("transaction_id", "customer_id", "product_id", "date", "amount")
+    per_txn = (_promo_match(rows, last)
+               .groupBy("transaction_id")
+               .agg(*[F.any_value(c).alias(c) for c in ("customer_id", "product_id", "date", "amount")],
+                    F.count("_promo").alias("n_promos")))
+    per_txn = _category_col(per_txn, catalogue)
+    base = per_txn.groupBy("customer_id").agg(
+        F.max("date").alias("last_purchase"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.sum("amount").alias("monetary"),
+        F.avg("amount").alias("avg_basket"),
+        F.count_distinct("date").alias("n_purchase_days"),
+        F.sum("n_promos").cast("bigint").alias("promo_purchases"),
+        *_category_spend_aggs())
+    if stage is not None:
+        base = stage(base)
+    snapshot = base.select(F.max("last_purchase")).scalar()
+    rfm = base.select("*", F.datediff(snapshot, F.col("last_purchase")).alias("recency_days"),
+                      (F.col("monetary") / F.col("frequency")).alias("avg_order_value"))
+    clv = clv_scaled(rfm)
     cust = latest_shoppers(shoppers).select("customer_id", "age", norm_text("region").alias("region"))
     codes = region_codes(shoppers)
     cust = (cust.join(F.broadcast(codes), "region", "left")
             .select("customer_id", "age",
                     F.when(F.col("region").isNull(), F.lit(-1)).otherwise(F.col("region_code")).alias("region_code")))
-    out = (clv.join(promo, "customer_id", "left")
-           .join(basket, "customer_id", "left")
-           .join(cust, "customer_id", "left")
-           .join(spend, "customer_id", "left"))
+    out = (rfm.select("customer_id", "promo_purchases", F.col("frequency").alias("total_purchases"),
+                      (F.col("promo_purchases") / F.col("frequency")).alias("promo_sensitivity_score"),
+                      "avg_basket", "n_purchase_days", *["spend_" + c for c in CATEGORIES])
+           .join(clv, "customer_id")
+           .join(cust, "customer_id", "left"))
     cols = ["recency_days", "frequency", "monetary", "avg_order_value", "clv_score",
             "promo_purchases", "total_purchases", "promo_sensitivity_score", "avg_basket",
             "n_purchase_days", "age", "region_code"] + ["spend_" + c for c in CATEGORIES]

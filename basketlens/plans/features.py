@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.config import write_table
+from basketlens.config import write_scratch, write_table
 from basketlens.operators import features as fx
 from basketlens.operators import purchases as px
 from basketlens.sources.tables import RawTables
@@ -29,8 +29,12 @@ def rfm_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.rfm_fixed(_current(spark, data_dir))
 
 
+def _stage(spark: SparkSession, name: str):
+    return lambda df: write_scratch(df, spark, name)
+
+
 def rfm_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fx.rfm_snapshot(_current(spark, data_dir))
+    return fx.rfm_snapshot(_current(spark, data_dir), _stage(spark, "snapshot_rfm_base"))
 
 
 def rfm_for_period(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2023, 7, 1),
@@ -48,7 +52,7 @@ def clv_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clv_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fx.clv_scaled(fx.rfm_snapshot(_current(spark, data_dir)))
+    return fx.clv_scaled(fx.rfm_snapshot(_current(spark, data_dir), _stage(spark, "snapshot_rfm_base")))
 
 
 def promo_product_explode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +108,10 @@ def build_feature_matrix_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active-customer matrix; its per-customer aggregate is written once as a scratch table."""
     t = RawTables(spark, data_dir)
-    return fx.feature_matrix_active(px.current_purchases(t.purchases), t.shoppers, t.catalogue, t.promo_offers)
+    return fx.feature_matrix_active(px.current_purchases(t.purchases), t.shoppers, t.catalogue, t.promo_offers,
+                                    stage=lambda df: write_scratch(df, spark, "active_customer_base"))
 
 
 def build_feature_matrix_active(spark: SparkSession, data_dir: str) -> DataFrame:
