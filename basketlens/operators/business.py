@@ -168,3 +168,18 @@ def cluster_profiles(matrix: DataFrame, segments: DataFrame, features: list[str]
     means = stacked.groupBy("cluster", "feature").agg(F.avg("x").alias("mean"))
     sizes = rows.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     return means.join(sizes, "cluster").select(F.col("cluster").cast("int"), "feature", "mean", "size")
+
+
+RADAR_FEATURES = ["size", "pct_of_total", "total_revenue", "avg_revenue_per_customer", "avg_clv_score",
+                  "avg_frequency", "avg_recency_days", "avg_promo_sensitivity"]
+
+
+def segment_radar_profile(insights: DataFrame, features: list[str] = RADAR_FEATURES) -> DataFrame:
+    """Per segment and feature: the value and the value divided by the segment's largest
+    absolute feature value (1 when all are 0), the scale of the segment radar chart."""
+    stacked = insights.select("cluster", "profile_name", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in features])))
+    peak = F.greatest(*[F.abs(F.col(c).cast("double")) for c in features])
+    scale = insights.select("cluster", F.when(peak == 0, F.lit(1.0)).otherwise(peak).alias("_peak"))
+    return (stacked.join(scale, "cluster")
+            .select("cluster", "profile_name", "feature", "value", (F.col("value") / F.col("_peak")).alias("scaled")))
