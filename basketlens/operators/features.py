@@ -303,7 +303,7 @@ def feature_matrix_active(current: DataFrame, shoppers: DataFrame, catalogue: Da
     clv = clv_scaled(rfm)
     cust = latest_shoppers(shoppers).select("customer_id", "age", norm_text("region").alias("region"))
     codes = region_codes(shoppers)
-    cust = (cust.join(F.broadcast(codes), "region", "left")
+    cust = (cust.join(codes, "region", "left")
             .select("customer_id", "age",
                     F.when(F.col("region").isNull(), F.lit(-1)).otherwise(F.col("region_code")).alias("region_code")))
     out = (rfm.select("customer_id", "promo_purchases", F.col("frequency").alias("total_purchases"),
