@@ -75,3 +75,31 @@ def test_interpolation():
 def test_missing_format_gives_a_clear_error(spark, tmp_path):
     with pytest.raises(RuntimeError, match="not available"):
         fs.read_source(spark, str(tmp_path / "x.avro")).schema
+
+
+def test_schema_spec_round_trip_and_use(spark, tmp_path):
+    from basketlens.sources import schemas as sc
+    spec = sc.TableSpec("transactions", "transactions", [
+        sc.ColumnSpec("txn_ref", "string", True, True, "transaction_id"),
+        sc.ColumnSpec("qty", "integer", False, False, "quantity"),
+        sc.ColumnSpec("total_amount", "double")])
+    for ext in ("yaml", "json"):
+        path = str(tmp_path / f"s.{ext}")
+        sc.save_tables([spec], path)
+        assert sc.load_tables(path) == [spec]
+    assert spec.spark_schema().simpleString() == "struct<txn_ref:string,qty:bigint,total_amount:double>"
+    # made-up partner rows for the test
+    df = spark.createDataFrame([("EXT-1", " 3 ", "1,234.50"), ("EXT-2", "n/a", "12.5")],
+                               "txn_ref string, qty string, total_amount string")
+    rows, report = spec.coerce(df)
+    assert [tuple(r) for r in rows.collect()] == [("EXT-1", 3, None), ("EXT-2", None, 12.5)]
+    assert {r.column: r.failed for r in report.collect()} == {"txn_ref": 0, "qty": 1, "total_amount": 1}
+    renamed = sc.apply_column_map(df, {**spec.rename_map(), "absent": "x"})
+    assert renamed.columns == ["transaction_id", "quantity", "total_amount"]
+
+
+def test_best_match():
+    from basketlens.sources.schemas import best_match
+    assert best_match("Customer ID", ["customer_id", "region"]) == "customer_id"
+    assert best_match("custmer_id", ["customer_id", "region"]) == "customer_id"
+    assert best_match("zzz", ["customer_id", "region"]) is None
