@@ -24,7 +24,7 @@ def test_job_matches_sql(spark, request, folder, name):
 def test_flat_text_lists_and_terms(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     got = jobs.promo_offers_flat_text(spark, data_dir)
-    assert_same_rows(got.drop("terms"), duck(data_dir, sql_text("promo_offers_flat_text")))
+    assert_same_rows(got, duck(data_dir, sql_text("promo_offers_flat_text")))
     raw = {(r.promo_id, r.published_at): r.terms for r in spark.read.parquet(f"{data_dir}/promo_offers.parquet").collect()}
     for r in got.select("promo_id", "published_at", "terms").collect():
         want = raw[(r.promo_id, r.published_at)]
