@@ -183,3 +183,18 @@ def segment_radar_profile(insights: DataFrame, features: list[str] = RADAR_FEATU
     scale = insights.select("cluster", F.when(peak == 0, F.lit(1.0)).otherwise(peak).alias("_peak"))
     return (stacked.join(scale, "cluster")
             .select("cluster", "profile_name", "feature", "value", (F.col("value") / F.col("_peak")).alias("scaled")))
+
+
+def segment_profile_table(matrix: DataFrame, segments: DataFrame, insights: DataFrame,
+                          features: list[str]) -> DataFrame:
+    """One row per segment: its profile name ('Unknown' when missing), size and feature means.
+
+    The long per-feature means are pivoted with the feature list given, so
+    the pivot needs no extra pass to find its columns.
+    """
+    long = cluster_profiles(matrix, segments, features)
+    wide = long.groupBy("cluster", "size").pivot("feature", features).agg(F.first("mean"))
+    names = insights.select(F.col("cluster").cast("int"), "profile_name")
+    return (wide.join(names, "cluster", "left")
+            .select("cluster", F.coalesce(F.col("profile_name"), F.lit("Unknown")).alias("profile_name"),
+                    "size", *features))
