@@ -4,9 +4,10 @@ RFM per customer and daily promotion uptake.
 The stream is read with Structured Streaming and each micro-batch is merged
 with ``foreachBatch``.  Every batch writes its changes into a folder named
 after its batch id (overwritten if the batch is replayed after a failure),
-and a table is read as the latest version per key over all change folders
-(merge on read).  Restarting from the checkpoint therefore neither loses nor
-doubles rows, whatever the batch sizes.
+and a table is read as the latest version per key over the newest
+compacted snapshot and the change folders written after it (merge on
+read).  Restarting from the checkpoint therefore neither loses nor doubles
+rows, whatever the batch sizes.
 
 Only keys touched by a batch are recomputed: its transactions, the
 customers and dates of their new and previous versions.  Corrections that
@@ -38,9 +39,30 @@ def _changes(spark: SparkSession, path: str, before_batch: int | None = None) ->
     return df
 
 
+def _latest_snapshot(spark: SparkSession, target_dir: str, before_batch: int | None) -> tuple[int, DataFrame | None]:
+    """The newest compacted snapshot covering only batches before ``before_batch``."""
+    try:
+        snaps = spark.read.parquet(os.path.join(target_dir, "snapshots"))
+    except AnalysisException:
+        return -1, None
+    if before_batch is not None:
+        snaps = snaps.filter(F.col("upto") < before_batch)
+    upto = snaps.select(F.max("upto")).first()[0]
+    if upto is None:
+        return -1, None
+    return int(upto), spark.read.parquet(os.path.join(target_dir, "snapshots", f"upto={upto}"))
+
+
 def current_table(spark: SparkSession, target_dir: str, before_batch: int | None = None) -> DataFrame | None:
-    """Current purchases: latest version per transaction over all change folders."""
+    """Current purchases: the latest snapshot plus the change folders written after it,
+    reduced to the latest version per transaction."""
+    upto, snap = _latest_snapshot(spark, target_dir, before_batch)
     ch = _changes(spark, os.path.join(target_dir, "purchases"), before_batch)
+    if ch is not None:
+        ch = ch.filter(F.col("batch_id") > upto)
+    if snap is not None:
+        snap = snap.withColumn("batch_id", F.lit(upto))
+        ch = snap if ch is None else snap.unionByName(ch)
     if ch is None:
         return None
     return latest_per_key(ch, "transaction_id", "ingested_at", ["batch_id"]).drop("batch_id")
@@ -57,9 +79,10 @@ class PurchaseStream:
     """State folders of one purchase stream: changes of purchases, RFM and daily uptake."""
 
     def __init__(self, spark: SparkSession, target_dir: str, rfm: bool = True, uptake: bool = True,
-                 reference_date: dt.date = FIXED_REFERENCE_DATE):
+                 reference_date: dt.date = FIXED_REFERENCE_DATE, compact_every: int = 10):
         self.spark, self.target_dir = spark, target_dir
         self.rfm, self.uptake, self.reference_date = rfm, uptake, reference_date
+        self.compact_every = compact_every
 
     def _path(self, name: str, batch_id: int | None = None) -> str:
         base = os.path.join(self.target_dir, name)
@@ -100,6 +123,19 @@ class PurchaseStream:
             fresh = daily_promo_uptake(after.join(keys, "date", "left_semi"))
             out = keys.join(fresh, "date", "left").withColumn("_deleted", F.col("lines").isNull())
             out.write.mode("overwrite").parquet(self._path("uptake", batch_id))
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def compact(self, upto: int) -> None:
+        """Write the current purchases up to batch ``upto`` as a snapshot.
+
+        Readers then start from the snapshot and read only later change
+        folders; earlier folders stay untouched, so replaying a batch still
+        gives the same result.
+        """
+        snap = current_table(self.spark, self.target_dir, before_batch=upto + 1)
+        if snap is not None:
+            snap.write.mode("overwrite").parquet(os.path.join(self.target_dir, "snapshots", f"upto={upto}"))
 
     def current_purchases(self) -> DataFrame | None:
         return current_table(self.spark, self.target_dir)
