@@ -73,17 +73,25 @@ def neighbour_pairs(vectors: DataFrame, eps: float, block_size: int = 2048) -> D
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Smallest key of each vertex's component over undirected ``edges`` (a, b)."""
+    """Smallest key of each vertex's component over undirected ``edges`` (a, b).
+
+    Each round a vertex takes the smallest label among its neighbours, then
+    jumps to its label's label (a vertex of the same component), which
+    shortens long chains geometrically.  Rounds repeat until no label moves;
+    labels are checkpointed every round so the lineage stays short.
+    """
     labels = checkpoint(vertices.select("key", F.col("key").alias("label")))
     und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     und = checkpoint(und)
     while True:
         offers = (und.join(labels.withColumnRenamed("key", "b"), "b")
                   .groupBy("a").agg(F.min("label").alias("offer")))
-        nxt = (labels.join(offers.withColumnRenamed("a", "key"), "key", "left")
-               .select("key", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("_moved")))
-        nxt = checkpoint(nxt)
+        hooked = (labels.join(offers.withColumnRenamed("a", "key"), "key", "left")
+                  .select("key", F.col("label").alias("_old"),
+                          F.least("label", F.coalesce("offer", "label")).alias("label")))
+        jumped = (hooked.join(hooked.select(F.col("key").alias("label"), F.col("label").alias("_via")), "label", "left")
+                  .select("key", "_old", F.least("label", F.coalesce("_via", "label")).alias("label")))
+        nxt = checkpoint(jumped.withColumn("_moved", F.col("label") < F.col("_old")).drop("_old"))
         if nxt.filter("_moved").limit(1).count() == 0:
             return nxt.drop("_moved")
         labels = nxt.drop("_moved")

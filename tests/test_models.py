@@ -125,3 +125,13 @@ def test_top_n_from_factors_equals_brute_force(spark):
         scored = sorted(((-float(vec @ f), pid) for pid, f in it))[:10]
         mine = sorted((r.rank, r.product_id, r.score) for r in got if r.customer_id == cid)
         assert [p for _, p, _ in mine] == [p for _, p in scored]
+
+
+def test_components_of_a_long_chain(spark):
+    keys = [f"K{i:04d}" for i in range(200)]
+    order = keys[::-1]
+    verts = spark.createDataFrame([(k,) for k in keys] + [("Z1",), ("Z2",)], "key string")
+    edges = spark.createDataFrame([(order[i], order[i + 1]) for i in range(199)] + [("Z1", "Z2")], "a string, b string")
+    got = {r.key: r.label for r in dn.connected_components(verts, edges).collect()}
+    assert all(got[k] == "K0000" for k in keys)
+    assert got["Z1"] == got["Z2"] == "Z1"
