@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows, duck
 
 CASES = ["conform_partner_transactions", "preview_rows", "stage_raw_sources", "export_csv_json",
          "coerce_to_user_schema", "load_registered_sources", "validate_mapped_table", "infer_table_schema",
-    "normalise_column_names"]
+    "normalise_column_names", "audit_event_append"]
 
 
 @pytest.mark.parametrize("name", CASES)
