@@ -53,3 +53,38 @@ def test_exports_read_back_as_current_purchases(spark, odd, tmp_path):
 def test_glob_without_files_gives_empty_table(spark, tmp_path):
     df = fs.read_many_files(spark, str(tmp_path / "nothing" / "*"), raw_schema("purchases"))
     assert df.count() == 0 and df.columns == raw_schema("purchases").fieldNames()
+
+
+def test_customer_master_any_split_and_rerun(spark, odd, tmp_path):
+    from basketlens.plans import quality
+    shoppers = read_raw(spark, odd, "shoppers")
+    one = quality.upsert_customer_master(spark, shoppers, str(tmp_path / "a"))
+    half = F.pmod(F.xxhash64("customer_id", "updated_at"), F.lit(2)) == 0
+    split_dir = str(tmp_path / "b")
+    quality.upsert_customer_master(spark, shoppers.filter(~half), split_dir)
+    two = quality.upsert_customer_master(spark, shoppers.filter(half), split_dir)
+    again = quality.upsert_customer_master(spark, shoppers, split_dir)
+    assert _bag(one) == _bag(two) == _bag(again)
+    assert one.count() == shoppers.select("customer_id").distinct().count()
+
+
+def test_version_registry_only_appends(spark, odd, tmp_path):
+    from basketlens.plans import teamlog
+    path = str(tmp_path / "registry")
+    first = _bag(teamlog.model_version_registry(spark, odd, path))
+    stored = spark.read.parquet(path).count()
+    assert _bag(teamlog.model_version_registry(spark, odd, path)) == first
+    assert spark.read.parquet(path).count() == stored
+
+
+def test_audit_append_keeps_earlier_lines_first(spark, odd, tmp_path):
+    from basketlens.sources import stage
+    log_dir = str(tmp_path / "audit")
+    lines = read_raw(spark, odd, "audit_lines").select(F.col("line_id").alias("seq"), "line")
+    stage.append_audit_lines(spark, lines, log_dir)
+    appended = sources.audit_event_append(spark, odd, log_dir).collect()
+    log_rows = stage.read_audit_log(spark, log_dir).orderBy("batch", "pos").collect()
+    original = [r.line for r in lines.orderBy("seq").collect()]
+    assert [r.line for r in log_rows[:len(original)]] == original
+    assert len(log_rows) == len(original) + len(appended)
+    assert [r.event for r in appended][-1] == "PIPELINE_RUN"
