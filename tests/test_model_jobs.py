@@ -111,3 +111,15 @@ def test_top_active_customers(spark, sf001):
     assert [r.rank for r in rows] == list(range(1, 26))
     assert rows[0].customer_id == "C0000000000"
     assert all((a.n_purchases, b.customer_id) >= (b.n_purchases, a.customer_id) for a, b in zip(rows, rows[1:]))
+
+
+def test_recommendations_for_listed_customers(spark, sf001):
+    from basketlens.operators import recommend as rx
+    from basketlens.operators.purchases import current_purchases
+    from basketlens.sources.tables import read_raw
+    inter = rx.interaction_matrix(current_purchases(read_raw(spark, sf001, "purchases")))
+    model = rx.train_als(inter, rank=8, max_iter=3)
+    wanted = spark.createDataFrame([("C0000000000",), ("C0000000001",), ("C9999999999",)], "customer_id string")
+    rows = rx.recommend_for(model, inter, wanted, n=5).collect()
+    assert {r.customer_id for r in rows} == {"C0000000000", "C0000000001"}
+    assert sorted(r.rank for r in rows if r.customer_id == "C0000000000") == [1, 2, 3, 4, 5]
