@@ -23,28 +23,22 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _top_value(df: DataFrame, c: str) -> DataFrame:
-    """Distinct count, most frequent value (smallest on ties) and its count.
-
-    Value counts are a distributed ``groupBy``; the pick of the top value is
-    a min over (-count, value) whose partial buffers hold one row per task.
-    """
-    counts = df.filter(F.col(c).isNotNull()).groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value")))
-    return counts.agg(F.count(F.lit(1)).alias("n_unique"), best.alias("best")).select(
-        F.lit(c).alias("column"), "n_unique",
-        F.col("best.value").alias("top"), (-F.col("best.neg")).alias("freq"))
-
-
 def describe_columns(current: DataFrame, numeric=MEASURES, text=CATEGORICALS) -> DataFrame:
     """count, mean, sample std, min, quartiles (linear interpolation) and max of
-    the measures; distinct count, top value and its frequency of the text columns."""
+    the measures; count, distinct count, top value (smallest on ties) and its
+    frequency of the text columns.
+
+    Two passes: one aggregation for every measure and every text count, and
+    one stacked (column, value) count for all text columns, whose per-column
+    pick of the top value is a min over (-count, value).
+    """
     aggs = []
     for i, c in enumerate(numeric):
         aggs += [F.count(c).alias(f"count__{i}"), F.avg(c).alias(f"mean__{i}"),
                  F.stddev_samp(c).alias(f"std__{i}"), F.min(c).cast("double").alias(f"min__{i}"),
                  F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q__{i}"),
                  F.max(c).cast("double").alias(f"max__{i}")]
+    aggs += [F.count(c).alias(f"tcount__{i}") for i, c in enumerate(text)]
     row = current.agg(*aggs)
     num = row.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(f"count__{i}").alias("count"),
@@ -56,14 +50,19 @@ def describe_columns(current: DataFrame, numeric=MEASURES, text=CATEGORICALS) ->
         for i, c in enumerate(numeric)])))
     num = num.select("*", *[F.lit(None).cast(t).alias(n) for n, t in
                             (("n_unique", "bigint"), ("top", "string"), ("freq", "bigint"))])
-    texts = []
-    for c in text:
-        cnt = current.select(F.count(c)).scalar()
-        texts.append(_top_value(current, c).select("column", cnt.alias("count"), "n_unique", "top", "freq"))
-    txt = _union_all(texts).select(
+    counts = row.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"tcount__{i}").alias("count")) for i, c in enumerate(text)])))
+    pairs = current.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in text])))
+    tops = (pairs.filter(F.col("value").isNotNull())
+            .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("column").agg(F.count(F.lit(1)).alias("n_unique"),
+                                   F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value"))).alias("b")))
+    txt = counts.join(tops, "column", "left").select(
         "column", "count", *[F.lit(None).cast("double").alias(n) for n in
                              ("mean", "std", "min", "p25", "p50", "p75", "max")],
-        "n_unique", "top", F.col("freq").cast("bigint"))
+        F.coalesce(F.col("n_unique"), F.lit(0)).cast("bigint").alias("n_unique"),
+        F.col("b.value").alias("top"), (-F.col("b.neg")).cast("bigint").alias("freq"))
     return num.unionByName(txt)
 
 
