@@ -8,8 +8,6 @@ per-value counts go through a distributed ``groupBy``.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +17,6 @@ MEASURES = ["quantity", "unit_price", "amount"]
 CATEGORICALS = ["channel", "payment_method", "promo_code_applied"]
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def describe_columns(current: DataFrame, numeric=MEASURES, text=CATEGORICALS) -> DataFrame:
     """count, mean, sample std, min, quartiles (linear interpolation) and max of
     the measures; count, distinct count, top value (smallest on ties) and its
