@@ -243,3 +243,20 @@ def recent_violations(lines: DataFrame, n: int = 20, detail_chars: int = 500) ->
     return top.select("line_id", audit_ts().alias("ts"), "type",
                       F.substring("detail", 1, detail_chars).alias("detail"), "source",
                       F.row_number().over(Window.orderBy("line_id")).alias("position"))
+
+
+def status_progress(tickets: DataFrame, messages: DataFrame, n: int = 8) -> DataFrame:
+    """The n newest team activities with their position, each carrying the ticket status:
+    tickets done, all tickets and the done percentage (scalar subqueries).
+
+    The activities are a global top-n, planned as per-task top-n plus a merge.
+    """
+    s = norm_text("status")
+    total = tickets.select(F.count(F.lit(1))).scalar()
+    done = tickets.select(F.count_if(s == "done")).scalar()
+    latest = unique_messages(messages).orderBy(*_newest_first()).limit(n)
+    return latest.select(
+        F.row_number().over(Window.orderBy(*_newest_first())).alias("position"),
+        "msg_id", "ts", "from_agent", "msg_type", "phase",
+        done.alias("done"), total.alias("total"),
+        F.when(total > 0, 100.0 * done / total).otherwise(F.lit(0.0)).alias("done_pct"))

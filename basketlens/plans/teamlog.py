@@ -129,3 +129,8 @@ def promote_artifacts_to_prod(spark: SparkSession, data_dir: str, env_dir: str |
     env_dir = env_dir or run_path(spark, "environments")
     return promote_artifacts(spark, decisions, os.path.join(env_dir, "dev"), os.path.join(env_dir, "prod"),
                              os.path.join(env_dir, "promotions"))
+
+
+def status_progress(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return tl.status_progress(t.team_tickets, t.team_messages, n)

@@ -10,7 +10,7 @@ CASES = [
     "message_filter", "message_flow_matrix", "message_volume_by_type", "busiest_agents", "message_pages",
     "actions_per_agent_phase", "channel_feed", "ticket_kpis", "review_approval_stats", "findings_by_severity",
     "prod_artifacts_by_phase", "model_version_registry", "reviews_per_release", "promote_artifacts_to_prod",
-    "recent_audit_events", "recent_violations",
+    "recent_audit_events", "recent_violations", "status_progress",
 ]
 
 
