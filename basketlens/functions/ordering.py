@@ -26,3 +26,26 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     return (ids.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
             .drop("_mid", "_part", "_local", "_offset"))
+
+
+def smallest_n(df: DataFrame, n: int, key: Column, tie: list[Column] | None = None) -> DataFrame:
+    """The n rows with the smallest ``key`` (ties ordered by ``tie``), exactly.
+
+    A plain ``orderBy().limit(n)`` merges n rows from every task in one
+    task.  Here an approximate quantile gives a cutoff just past the n-th
+    key; every task keeps only rows at or below it, so about n rows reach the
+    final ordered limit.  If the cutoff falls short of n rows it is widened
+    and tried again, so the result is always the exact n smallest.
+    """
+    total = df.count()
+    if total <= n:
+        return df
+    frac, slack = n / total, 0.02
+    while True:
+        q = min(1.0, frac * (1 + slack) + 20.0 / total)
+        cutoff = df.select(F.percentile_approx(key, q, 10000)).first()[0]
+        candidates = df.filter(key <= F.lit(cutoff))
+        if q >= 1.0 or candidates.count() >= n:
+            break
+        slack *= 4
+    return candidates.orderBy(key, *(tie or [])).limit(n)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import norm_text
+from basketlens.functions.ordering import smallest_n
 from basketlens.operators.purchases import (
     last_promo_per_product, latest_shoppers, product_categories, promo_product_explode)
 from basketlens.schema import CATEGORIES, CHANNELS, LOYALTY_TIERS
@@ -327,7 +328,7 @@ def customer_sample(matrix: DataFrame, n: int = 200000, seed: int = 42) -> DataF
     same under any partitioning and a sample of n is a prefix of n + 1.
     """
     key = F.xxhash64(F.lit(seed), F.col("customer_id"))
-    return (matrix.orderBy(key, F.col("customer_id")).limit(n)
+    return (smallest_n(matrix, n, key, [F.col("customer_id")])
             .select("customer_id", "recency_days", "frequency", "monetary", "clv_score",
                     "promo_sensitivity_score"))
 
@@ -335,6 +336,6 @@ def customer_sample(matrix: DataFrame, n: int = 200000, seed: int = 42) -> DataF
 def top_active_customers(current: DataFrame, n: int = 100000) -> DataFrame:
     """The n customers with most current purchases, ranked (ties by id)."""
     counts = _with_customer(current).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_purchases"))
-    top = counts.orderBy(F.col("n_purchases").desc(), F.col("customer_id")).limit(n)
+    top = smallest_n(counts, n, -F.col("n_purchases"), [F.col("customer_id")])
     w = Window.orderBy(F.col("n_purchases").desc(), F.col("customer_id"))
     return top.select("customer_id", "n_purchases", F.row_number().over(w).alias("rank"))

@@ -16,3 +16,12 @@ def test_positions_are_a_permutation_in_order(spark):
 def test_empty_input_gives_no_rows(spark):
     df = spark.range(0).select(F.col("id").alias("k"))
     assert with_global_position(df, [F.col("k")]).count() == 0
+
+
+def test_smallest_n_is_exact_with_ties(spark):
+    from basketlens.functions.ordering import smallest_n
+    df = spark.range(0, 5000).select((F.col("id") % 97).alias("k"), F.col("id").alias("tie"))
+    for n in (1, 10, 100, 1000, 4999, 6000):
+        got = [(r.k, r.tie) for r in smallest_n(df, n, F.col("k"), [F.col("tie")]).collect()]
+        want = sorted((i % 97, i) for i in range(5000))[:n]
+        assert sorted(got) == want
