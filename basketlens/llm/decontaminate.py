@@ -209,7 +209,7 @@ def _merge(parts: pd.DataFrame) -> pd.DataFrame:
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_share: float = 0.05,
                       max_index_words: int = 4_000_000) -> DataFrame:
-    """doc_id, n_words, n_hit, items and contaminated of every document.
+    """doc_id, version (xxhash64 of the text), n_words, n_hit, items and contaminated of every document.
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other
     columns are ignored.  A document is contaminated if at least ``min_share``
@@ -239,9 +239,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, m
         known = results[0].select("doc_id", "version", "n_words").alias("d")
         found = known.join(united.alias("u"), F.col("d.doc_id").eqNullSafe(F.col("u.doc_id"))
                            & (F.col("d.version") == F.col("u.version")), "left").select(
-            "d.doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+            "d.doc_id", "d.version", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
             F.coalesce("items", F.array().cast("array<string>")).alias("items"))
-    return found.select("doc_id", "n_words", "n_hit", "items", (
+    return found.select("doc_id", "version", "n_words", "n_hit", "items", (
         (F.col("n_hit") > 0) & (F.col("n_hit") * (1 / min_share) >= F.col("n_words"))).alias("contaminated"))
 
 

@@ -105,7 +105,7 @@ def with_next_row(df: DataFrame, key: str, tie: str, columns: list[str]) -> Data
     order = F.coalesce(F.col(key), F.lit(-(1 << 63))).cast("double")
     n = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = df.select(order.alias("_o")).approxQuantile("_o", [i / n for i in range(1, n)], 0.2 / n)
-    ranges = Bucketizer(splits=[-float("inf"), *sorted({c for c in cuts if c > -9e18}), float("inf")],
+    ranges = Bucketizer(splits=[-float("inf"), *sorted({c for c in cuts if c > -9e18} | {0.0}), float("inf")],
                         inputCol="_o", outputCol="_range")
     keyed = ranges.transform(df.withColumn("_o", order))
     # One row per range: its largest key, and the range that it follows.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.ordering import with_global_position
 
 
-def number_documents(docs: DataFrame, name: str = "row") -> DataFrame:
+def number_documents(docs: DataFrame, name: str = "_row") -> DataFrame:
     """Add ``name``: doc_id itself where ids are unique, else places in the order of doc_id and text.
 
     With repeated or missing ids every row counts as a document of its own;

@@ -21,8 +21,9 @@ import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,7 +83,7 @@ def _stretch_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         anchor, start, count, loops = anchored_stretches(block.data, block.offsets)
         content = span_hashes(byte_codes(block.data), start, start + count + LENGTH - 1)
         text = np.searchsorted(block.offsets, start, "right") - 1
-        row = block.rows.column("row").to_numpy(zero_copy_only=False)[text]
+        row = block.rows.column("_row").to_numpy(zero_copy_only=False)[text]
         start = start - block.offsets[text]
         order = np.lexsort((start, row, content))
         repeat = np.zeros(len(order), bool)
@@ -90,7 +91,7 @@ def _stretch_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         # Known repeats need no partner; a key of their own spreads them over the tasks.
         anchor = np.where(repeat, mix64(row.astype(np.uint64) * np.uint64(1 << 20) + start.astype(np.uint64)), anchor)
         yield pa.record_batch({"anchor": anchor.view(np.int64), "content": np.where(repeat, 0, content.view(np.int64)),
-                               "row": row, "start": start.astype(np.int32), "count": np.where(repeat, -count, count).astype(np.int32), "loops": loops})
+                               "_row": row, "start": start.astype(np.int32), "count": np.where(repeat, -count, count).astype(np.int32), "loops": loops})
 
 
 def _contested_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +110,7 @@ def _contested_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         ends = start + count + LENGTH - 1
         raw = data.tobytes()
         yield pa.record_batch({
-            "key": key.view(np.int64), "row": block.rows.column("row").to_numpy()[text[of]],
+            "key": key.view(np.int64), "_row": block.rows.column("_row").to_numpy()[text[of]],
             "start": (begin[of] - block.offsets[text[of]] + start - bounds[of]).astype(np.int32),
             "bytes": pa.array([raw[a:b] for a, b in zip(start.tolist(), ends.tolist())], pa.binary())})
 
@@ -135,7 +136,7 @@ def _repeated_strings(table: pa.RecordBatch) -> pa.RecordBatch:
     new = np.flatnonzero(np.append(True, (np.diff(repeats) > 1) | (np.diff(of) > 0))[:len(repeats)])
     last = np.append(new[1:], len(repeats))[:len(new)] - 1
     shift = table.column("start").to_numpy()[of[new]] - begins[of[new]]
-    return pa.record_batch({"row": table.column("row").to_numpy()[of[new]], "from": (repeats[new] + shift).astype(np.int32),
+    return pa.record_batch({"_row": table.column("_row").to_numpy()[of[new]], "from": (repeats[new] + shift).astype(np.int32),
                             "to": (repeats[last] + shift + LENGTH).astype(np.int32)})
 
 
@@ -164,22 +165,22 @@ def _sorted_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """row, from and to: byte ranges covered by strings that start earlier.  ``docs`` has row (unique) and text."""
-    rows = docs.select("row", "text").mapInArrow(_stretch_rows, "anchor bigint, content bigint, row bigint, start int, count int, loops boolean")
+    rows = docs.select("_row", "text").mapInArrow(_stretch_rows, "anchor bigint, content bigint, _row bigint, start int, count int, loops boolean")
     by_anchor = Window.partitionBy("anchor")
-    rank = F.rank().over(by_anchor.orderBy("content", "row", "start"))
+    rank = F.rank().over(by_anchor.orderBy("content", "_row", "start"))
     same = F.rank().over(by_anchor.orderBy("content"))
     marked = (rows.withColumns({"rank": rank, "same": same})
               .withColumn("contents", F.max("same").over(by_anchor))
               .withColumn("repeat", (F.col("count") < 0) | (F.col("rank") > F.col("same")))
-              .filter("repeat or loops or contents > 1").select("anchor", "row", "start", F.abs("count").alias("count"), "repeat"))
+              .filter("repeat or loops or contents > 1").select("anchor", "_row", "start", F.abs("count").alias("count"), "repeat"))
     marked = write_scratch(marked, docs.sparkSession, "stretches")
-    whole = marked.filter("repeat").select("row", F.col("start").alias("from"), (F.col("start") + F.col("count") + LENGTH - 1).alias("to"))
-    contested = marked.filter("not repeat").groupBy("row").agg(
+    whole = marked.filter("repeat").select("_row", F.col("start").alias("from"), (F.col("start") + F.col("count") + LENGTH - 1).alias("to"))
+    contested = marked.filter("not repeat").groupBy("_row").agg(
         F.sort_array(F.collect_list(F.struct("start", "count", "anchor"))).alias("stretches"))
-    parts = (docs.select("row", "text").join(contested, "row")
-             .mapInArrow(_contested_bytes, "key bigint, row bigint, start int, bytes binary")
-             .repartition("key").sortWithinPartitions("key", "row", "start")
-             .mapInArrow(_sorted_groups, "row bigint, from int, to int"))
+    parts = (docs.select("_row", "text").join(contested, "_row")
+             .mapInArrow(_contested_bytes, "key bigint, _row bigint, start int, bytes binary")
+             .repartition("key").sortWithinPartitions("key", "_row", "start")
+             .mapInArrow(_sorted_groups, "_row bigint, from int, to int"))
     return whole.unionByName(parts)
 
 
@@ -193,7 +194,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     ship_code(docs.sparkSession)
     docs = number_documents(docs.drop("kept", "n_bytes", "n_removed", "n_spans"))
-    ranges = repeated_ranges(docs).groupBy("row").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
+    ranges = repeated_ranges(docs).groupBy("_row").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
     added = "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     schema = StructType([*docs.schema.fields, *StructType.fromDDL(added).fields])
 
@@ -218,7 +219,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 [*rows.columns, pa.array(size), pa.array(removed), pa.array(spans), kept],
                 names=[*rows.schema.names, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(ranges, "row", "left").select(*docs.columns, "ranges").mapInArrow(cut, schema).drop("row")
+    return docs.join(ranges, "_row", "left").select(*docs.columns, "ranges").mapInArrow(cut, schema).drop("_row")
+
+
+def as_text(kept: Column) -> Column:
+    """Kept bytes as text, without the remains of characters that a cut went through."""
+    @F.pandas_udf("string")
+    def decode(parts: pd.Series) -> pd.Series:
+        return parts.map(lambda part: bytes(part).decode("utf-8", "ignore"))
+
+    return decode(kept)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

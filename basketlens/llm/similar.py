@@ -88,9 +88,9 @@ def frequent_cells(docs: DataFrame, size: int) -> np.ndarray:
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar: filtered under the further orders, then compared whole."""
     for k in range(1, len(ORDERS)):
-        first = sets.select("row", F.col("prefixes")[k - 1].alias("p"))
-        pairs = (pairs.join(first.withColumnsRenamed({"row": "a", "p": "pa"}), "a")
-                 .join(first.withColumnsRenamed({"row": "b", "p": "pb"}), "b")
+        first = sets.select("_row", F.col("prefixes")[k - 1].alias("p"))
+        pairs = (pairs.join(first.withColumnsRenamed({"_row": "a", "p": "pa"}), "a")
+                 .join(first.withColumnsRenamed({"_row": "b", "p": "pb"}), "b")
                  .filter(F.arrays_overlap("pa", "pb")).select("a", "b"))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,9 +102,9 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    whole = sets.select("row", "shingles")
-    return (pairs.join(whole.withColumnsRenamed({"row": "a", "shingles": "sa"}), "a")
-            .join(whole.withColumnsRenamed({"row": "b", "shingles": "sb"}), "b")
+    whole = sets.select("_row", "shingles")
+    return (pairs.join(whole.withColumnsRenamed({"_row": "a", "shingles": "sa"}), "a")
+            .join(whole.withColumnsRenamed({"_row": "b", "shingles": "sb"}), "b")
             .select("a", "b", "sa", "sb").mapInArrow(compare, "a bigint, b bigint"))
 
 
@@ -113,8 +113,10 @@ def _alike_in_size(percent: int):
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with n_shingles and component_id (the smallest doc_id that links lead to, itself included).
+    """``docs`` with n_shingles, component_id and is_first.
 
+    component_id is the smallest doc_id that links lead to, itself included;
+    is_first marks the one document of each component that it names.
     Two documents are linked if their sets of ``size``-word shingles have a
     Jaccard similarity of at least ``percent`` / 100; words are runs without
     white space, compared without regard to ASCII case.  A text of fewer words
@@ -124,15 +126,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     spark = docs.sparkSession
     ship_code(spark)
-    docs = number_documents(docs.drop("n_shingles", "component_id"))
-    texts = docs.select("row", "text")
+    docs = number_documents(docs.drop("n_shingles", "component_id", "is_first"))
+    texts = docs.select("_row", "text")
     frequent = spark.sparkContext.broadcast(frequent_cells(texts, size))
 
     def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per prefix shingle; a text whose set occurred before in the block only names that text."""
         for block in text_blocks(batches):
             hashes, bounds = shingle_sets(block, size)
-            n, row = np.diff(bounds), block.rows.column("row").to_numpy()
+            n, row = np.diff(bounds), block.rows.column("_row").to_numpy()
             filled = np.flatnonzero(n)
             digest = np.zeros(len(block), np.uint64)
             digest[filled] = np.add.reduceat(mix64(hashes), bounds[filled]) if len(filled) else 0
@@ -144,17 +146,17 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             every = np.arange(len(block))
             twin = np.where(n > 0, row[source], row)
             yield pa.record_batch({"token": np.concatenate([hashes[at].view(np.int64), mix64(row.astype(np.uint64)).view(np.int64)]),
-                                   "row": row[np.concatenate([text, every])], "n": n[np.concatenate([text, every])],
+                                   "_row": row[np.concatenate([text, every])], "n": n[np.concatenate([text, every])],
                                    "twin": pa.array(np.concatenate([text * 0, twin]), mask=np.arange(len(at) + len(row)) < len(at))})
 
     by_token = Window.partitionBy("token")
-    rows = texts.mapInArrow(tokens, "token bigint, row bigint, n bigint, twin bigint")
-    hub = F.min(F.when(F.col("twin").isNull(), F.struct("row", "n"))).over(by_token)
+    rows = texts.mapInArrow(tokens, "token bigint, _row bigint, n bigint, twin bigint")
+    hub = F.min(F.when(F.col("twin").isNull(), F.struct("_row", "n"))).over(by_token)
     found = rows.withColumns({"hub": hub, "members": F.count_if(F.col("twin").isNull()).over(by_token)})
     found = write_scratch(found.filter("twin is not null or members > 1"), spark, "prefix-shingles")
-    sizes = found.filter("twin is not null").select("row", F.col("n").alias("n_shingles"), "twin")
-    copies = sizes.filter("row <> twin").select(F.col("row").alias("a"), F.col("twin").alias("b"))
-    members = found.filter("twin is null").select("token", "row", "n", "hub")
+    sizes = found.filter("twin is not null").select("_row", F.col("n").alias("n_shingles"), "twin")
+    copies = sizes.filter("_row <> twin").select(F.col("_row").alias("a"), F.col("twin").alias("b"))
+    members = found.filter("twin is null").select("token", "_row", "n", "hub")
 
     def signature(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -163,40 +165,41 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             for order in ORDERS[1:]:
                 at = np.sort(prefixes(hashes, bounds, frequent.value, order, percent))
                 orders.append(np.split(hashes[at].view(np.int64), np.searchsorted(at, bounds[1:-1])))
-            yield pa.record_batch({"row": block.rows.column("row"),
+            yield pa.record_batch({"_row": block.rows.column("_row"),
                                    "prefixes": pa.array([list(x) for x in zip(*orders)], pa.list_(pa.list_(pa.int64()))),
                                    "shingles": pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())})
 
-    sets = write_scratch(texts.join(members.select("row").distinct(), "row").mapInArrow(
-        signature, "row bigint, prefixes array<array<bigint>>, shingles binary"), spark, "shingle-sets")
+    sets = write_scratch(texts.join(members.select("_row").distinct(), "_row").mapInArrow(
+        signature, "_row bigint, prefixes array<array<bigint>>, shingles binary"), spark, "shingle-sets")
 
-    pairs = (members.select(F.col("hub.row").alias("a"), F.col("row").alias("b"), F.col("hub.n").alias("na"), F.col("n").alias("nb"))
+    pairs = (members.select(F.col("hub._row").alias("a"), F.col("_row").alias("b"), F.col("hub.n").alias("na"), F.col("n").alias("nb"))
              .filter(F.col("a") != F.col("b")).filter(_alike_in_size(percent)).select("a", "b").distinct())
     links = write_scratch(_links(pairs, sets, percent).unionByName(copies), spark, "hub-links")
     joined = _components(links)
 
     # Documents outside the largest component around a shingle are compared with all others around it.
-    placed = members.select("token", "row", "n").join(joined, "row", "left").withColumn("component", F.coalesce("component", "row"))
+    placed = members.select("token", "_row", "n").join(joined, "_row", "left").withColumn("component", F.coalesce("component", "_row"))
     counts = placed.groupBy("token", "component").count()
     main = counts.groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("main"),
                                        F.count(F.lit(1)).alias("components")).filter("components > 1").drop("components")
     placed = placed.join(main, "token")
-    left = placed.filter("component <> main").select("token", F.col("row").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-    right = placed.select("token", F.col("row").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"), "main")
+    left = placed.filter("component <> main").select("token", F.col("_row").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
+    right = placed.select("token", F.col("_row").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"), "main")
     rest = (left.join(right, "token").filter((F.col("ca") != F.col("cb")) & ((F.col("cb") == F.col("main")) | (F.col("a") < F.col("b"))))
             .filter(_alike_in_size(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(pairs, ["a", "b"], "left_anti"))
     more = write_scratch(_links(rest, sets, percent), spark, "other-links")
     joined = _components(links.unionByName(more)) if more.limit(1).count() else joined
-    placed = sizes.select("row", "n_shingles").join(joined, "row", "left").withColumn("component", F.coalesce("component", "row"))
-    names = docs.select(F.col("row").alias("component"), F.col("doc_id").alias("component_id"))
-    return docs.join(placed.join(names, "component").drop("component"), "row").drop("row")
+    placed = sizes.select("_row", "n_shingles").join(joined, "_row", "left").withColumn("component", F.coalesce("component", "_row"))
+    names = docs.select(F.col("_row").alias("component"), F.col("doc_id").alias("component_id"))
+    placed = placed.join(names, "component").withColumn("is_first", F.col("_row") == F.col("component")).drop("component")
+    return docs.join(placed, "_row").drop("_row")
 
 
 def _components(links: DataFrame) -> DataFrame:
     """row and component (its smallest row) of every linked document."""
     ends = links.select(F.col("a").alias("key")).union(links.select("b")).distinct()
-    return connected_components(ends, links).select(F.col("key").alias("row"), F.col("label").alias("component"))
+    return connected_components(ends, links).select(F.col("key").alias("_row"), F.col("label").alias("component"))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from basketlens.config import write_scratch
 from basketlens.llm.decontaminate import benchmark_overlap
 from basketlens.llm.language import identify_language
 from basketlens.llm.packing import pack_documents
-from basketlens.llm.repeats import remove_repeats
+from basketlens.llm.repeats import as_text, remove_repeats
 from basketlens.llm.similar import similar_documents
 
 
@@ -32,9 +32,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Shingles have five words and documents are linked from a similarity of 0.8.
     """
-    groups = similar_documents(docs.select("doc_id", "text"), size=5, percent=80)
-    kept = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return similar_documents(docs, size=5, percent=80).filter("is_first").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,7 +40,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     A cut can fall within a character; what is left of that character goes too.
     """
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.expr("decode(kept, 'UTF-8')"))
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(as_text(F.col("kept")))
     cut = remove_repeats(docs).filter("n_bytes = 0 or n_removed < n_bytes").withColumn("text", text)
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
@@ -50,8 +48,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which at least a twentieth of the words lies in benchmark passages."""
     benchmark = spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
-    found = benchmark_overlap(docs, benchmark).filter("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    found = benchmark_overlap(docs, benchmark).filter("contaminated").select(F.col("doc_id").alias("id"), "version")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("version"))
+    return docs.join(found, same, "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
