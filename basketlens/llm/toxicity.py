@@ -6,10 +6,10 @@ left out therefore stays close to the plain one.  The kernel is approximated
 by its values at a fixed set of landmark words (Nyström's method), in which a
 linear machine is trained.
 
-Labels belong to whole texts, so training decides which word of a toxic text
-is the toxic one: the word with the highest value represents its text, the
-machine is fitted to those against all words of clean texts, and the choice is
-made again.  A text's score is that of its highest word, as a probability.
+Labels belong to whole texts, so training decides which words of a toxic text
+are the toxic ones: those far more frequent in toxic texts than chance allows,
+and from each text the word with the highest value.  The machine is fitted to
+these against all words of clean texts, and the choice is made again.  A text's score is that of its highest word, as a probability.
 
 Because the machine is linear in the landmarks, it collapses into one table
 of weights by letter triple, with which a word is scored without visiting any
@@ -34,6 +34,7 @@ from basketlens.llm.blocks import LOWER, TextBlock, owners, text_blocks, words
 from basketlens.llm.language import distinct_words, is_held_out
 
 DECAY = 0.6          # weight of one letter of spread
+SLOPE = 5.0          # turns machine values, of which 0 is the boundary, into probabilities
 LONGEST = 16         # longer words are read in overlapping stretches of this many letters
 
 # Words are runs without white space; 1-26 stand for the letters a-z, 27-31 for others, 0 is no letter.
@@ -130,24 +131,10 @@ def fit_machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0, steps: int = 1
     return w
 
 
-def fit_scale(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and shift that turn machine values into probabilities (both classes weigh the same)."""
-    x = np.stack([values, np.ones_like(values)], axis=1)
-    weight = np.where(toxic, 0.5 / max(toxic.sum(), 1), 0.5 / max((~toxic).sum(), 1))
-    w = np.zeros(2)
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        h = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-        w += np.linalg.solve(h, x.T @ (weight * (toxic - p)) - 1e-3 * w)
-    return float(w[0]), float(w[1])
-
-
 @dataclass
 class ToxicityModel:
     weights: np.ndarray
     bias: float
-    slope: float
-    shift: float
 
     def word_values(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         s = letter_stretches(data, starts, ends)
@@ -163,14 +150,14 @@ class ToxicityModel:
             codes, starts, ends = distinct_words(block, found)
             filled = found.counts() > 0
             value[filled] = np.maximum.reduceat(self.word_values(block.data, starts, ends)[codes], found.bounds[:-1][filled])
-        return 1 / (1 + np.exp(-np.clip(self.slope * value + self.shift, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(SLOPE * value, -30, 30)))
 
 
 def train(texts: list[str], toxic: list[bool], landmarks: int = 160, rounds: int = 4, seed: int = 5) -> ToxicityModel:
     """Learn from labelled texts; without both labels every text scores 0."""
     toxic = np.array(toxic, bool)
     if not toxic.any() or toxic.all():
-        return ToxicityModel(np.zeros(1 << 15, np.float32), 0.0, 0.0, -30.0)
+        return ToxicityModel(np.zeros(1 << 15, np.float32), -10.0)
     block = next(text_blocks([pa.record_batch({"text": pa.array(texts, pa.string())})], max_bytes=1 << 40))
     found = words(block, WORD_BYTES)
     codes, starts, ends = distinct_words(block, found)
@@ -179,6 +166,12 @@ def train(texts: list[str], toxic: list[bool], landmarks: int = 160, rounds: int
     in_toxic, in_clean = (np.bincount(pairs[m, 1], minlength=len(starts)) for m in (bad, ~bad))
     excess = np.log((in_toxic + 0.5) / toxic.sum()) - np.log((in_clean + 0.5) / (~toxic).sum())
 
+    # Chernoff's bound on how likely a word with no meaning would be found in toxic texts as often as this one.
+    seen, share = in_toxic + in_clean, toxic.mean()
+    rate = np.clip(in_toxic / seen, 1e-9, 1 - 1e-9)
+    surprise = seen * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share)))
+    marked = np.flatnonzero((rate > share) & (surprise > np.log(len(seen) / 0.01)))
+
     s = letter_stretches(block.data, starts, ends)
     usable = np.flatnonzero((s.size >= 3) & (np.bincount(s.word)[s.word] == 1))
     usable = usable[np.argsort(-excess[s.word[usable]], kind="stable")]
@@ -193,22 +186,18 @@ def train(texts: list[str], toxic: list[bool], landmarks: int = 160, rounds: int
     points = np.hstack([points, np.ones((len(points), 1), np.float32)])
 
     row = np.searchsorted(s.word, np.arange(len(starts)))   # a long word is learned by its first stretch
-    clean = row[np.flatnonzero(in_clean)]
+    clean = row[np.setdiff1d(np.flatnonzero(in_clean), marked)]
     pairs = pairs[bad]
     begin = np.flatnonzero(np.append(True, np.diff(pairs[:, 0]) > 0))
     value = excess
     for _ in range(rounds):
         rank = np.lexsort((-value[pairs[:, 1]], pairs[:, 0]))
-        chosen = row[pairs[rank[begin], 1]]
+        chosen = row[np.concatenate([marked, pairs[rank[begin], 1]])]
         x = np.concatenate([points[chosen], points[clean]]).astype(np.float64)
         y = np.concatenate([np.ones(len(chosen)), -np.ones(len(clean))])
         w = fit_machine(x, y)
         value = (points @ w)[row]
-    model = ToxicityModel((table @ (whiten @ w[:-1])).astype(np.float32), float(w[-1]), 1.0, 0.0)
-    raw = model.scores(block)
-    raw = np.log(np.clip(raw, 1e-9, None) / np.clip(1 - raw, 1e-9, None))
-    model.slope, model.shift = fit_scale(raw, toxic)
-    return model
+    return ToxicityModel((table @ (whiten @ w[:-1])).astype(np.float32), float(w[-1]))
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, per_class: int, usual_chars: int) -> list[tuple[str, bool]]:
