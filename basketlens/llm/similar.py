@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.config import ship_code, write_scratch
@@ -34,6 +34,7 @@ WORD_BYTES[[*range(9, 14), 32]] = False
 
 ORDERS = (1, 2, 3)
 CELLS = 1 << 20
+PARITY_BITS = 512
 
 
 def shingle_sets(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,13 +86,57 @@ def frequent_cells(docs: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar: filtered under the further orders, then compared whole."""
-    for k in range(1, len(ORDERS)):
-        first = sets.select("_row", F.col("prefixes")[k - 1].alias("p"))
-        pairs = (pairs.join(first.withColumnsRenamed({"_row": "a", "p": "pa"}), "a")
-                 .join(first.withColumnsRenamed({"_row": "b", "p": "pb"}), "b")
-                 .filter(F.arrays_overlap("pa", "pb")).select("a", "b"))
+def parities(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each text PARITY_BITS bits that tell whether an odd number of its shingles falls on them.
+
+    Two texts differ in at most as many bits as there are shingles in one set only.
+    """
+    at = owners(bounds) * PARITY_BITS + (hashes & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    odd = np.bincount(at, minlength=(len(bounds) - 1) * PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(bounds) - 1, -1)
+
+
+def select_rows(texts: DataFrame, wanted: DataFrame, broadcast_rows: int = 500_000) -> DataFrame:
+    """The texts of the wanted rows; a list of up to ``broadcast_rows`` numbers is sent to the texts."""
+    wanted = write_scratch(wanted.distinct(), texts.sparkSession, "wanted")
+    if wanted.count() <= broadcast_rows:
+        wanted = F.broadcast(wanted)
+    return texts.join(wanted, "_row", "left_semi")
+
+
+def _links(pairs: DataFrame, facts: DataFrame, texts: DataFrame, frequent, size: int, percent: int) -> DataFrame:
+    """The candidate pairs (a, b) that are similar.
+
+    Length and parities rule most others out, equal digests need no comparison.
+    The rest must share a prefix shingle under the further orders before the
+    whole sets are compared.
+    """
+    spark = pairs.sparkSession
+    one = facts.select(F.col("_row").alias("a"), F.col("n").alias("na"), F.col("digest").alias("da"), F.col("parity").alias("pa"))
+    pairs = write_scratch(pairs.join(one, "a").join(one.toDF("b", "nb", "db", "pb"), "b").filter(_can_be_similar(percent))
+                          .select("a", "b", ((F.col("da") == F.col("db")) & (F.col("na") == F.col("nb"))).alias("equal")),
+                          spark, "candidates")
+    equal, pairs = pairs.filter("equal").select("a", "b"), pairs.filter("not equal").select("a", "b")
+
+    def signature(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            hashes, bounds = shingle_sets(block, size)
+            orders = []
+            for order in ORDERS[1:]:
+                at = np.sort(prefixes(hashes, bounds, frequent.value, order, percent))
+                orders.append(np.split(hashes[at].view(np.int64), np.searchsorted(at, bounds[1:-1])))
+            yield pa.record_batch({"_row": block.rows.column("_row"),
+                                   "prefixes": pa.array([list(x) for x in zip(*orders)], pa.list_(pa.list_(pa.int64()))),
+                                   "shingles": pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())})
+
+    ends = pairs.select(F.col("a").alias("_row")).union(pairs.select("b"))
+    sets = write_scratch(select_rows(texts, ends).mapInArrow(
+        signature, "_row bigint, prefixes array<array<bigint>>, shingles binary"), spark, "shingle-sets")
+    prefix = sets.select(F.col("_row").alias("a"), F.col("prefixes").alias("pa"))
+    shared = [F.arrays_overlap(F.col("pa")[k], F.col("pb")[k]) for k in range(len(ORDERS) - 1)]
+    pairs = pairs.join(prefix, "a").join(prefix.toDF("b", "pb"), "b")
+    for condition in shared:
+        pairs = pairs.filter(condition)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,14 +147,17 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    whole = sets.select("_row", "shingles")
-    return (pairs.join(whole.withColumnsRenamed({"_row": "a", "shingles": "sa"}), "a")
-            .join(whole.withColumnsRenamed({"_row": "b", "shingles": "sb"}), "b")
-            .select("a", "b", "sa", "sb").mapInArrow(compare, "a bigint, b bigint"))
+    whole = sets.select(F.col("_row").alias("a"), F.col("shingles").alias("sa"))
+    compared = (pairs.select("a", "b").join(whole, "a").join(whole.toDF("b", "sb"), "b")
+                .select("a", "b", "sa", "sb").mapInArrow(compare, "a bigint, b bigint"))
+    return compared.unionByName(equal)
 
 
-def _alike_in_size(percent: int):
-    return 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
+def _can_be_similar(percent: int) -> Column:
+    """Whether length and parities allow the similarity: few enough shingles lie in one set only."""
+    apart = sum(F.bit_count(F.get("pa", F.lit(i)).bitwiseXOR(F.get("pb", F.lit(i)))) for i in range(PARITY_BITS // 64))
+    return ((100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+            & ((100 + percent) * apart <= (100 - percent) * (F.col("na") + F.col("nb"))))
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -145,36 +193,25 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             at, text = at[source[text] == text], text[source[text] == text]
             every = np.arange(len(block))
             twin = np.where(n > 0, row[source], row)
+            none = np.arange(len(at) + len(row)) < len(at)
+            parity = parities(hashes, bounds)
             yield pa.record_batch({"token": np.concatenate([hashes[at].view(np.int64), mix64(row.astype(np.uint64)).view(np.int64)]),
                                    "_row": row[np.concatenate([text, every])], "n": n[np.concatenate([text, every])],
-                                   "twin": pa.array(np.concatenate([text * 0, twin]), mask=np.arange(len(at) + len(row)) < len(at))})
+                                   "twin": pa.array(np.concatenate([text * 0, twin]), mask=none),
+                                   "digest": pa.array(np.concatenate([text * 0, digest.view(np.int64)]), mask=none),
+                                   "parity": pa.array([None] * len(at) + list(parity), pa.list_(pa.int64()))})
 
     by_token = Window.partitionBy("token")
-    rows = texts.mapInArrow(tokens, "token bigint, _row bigint, n bigint, twin bigint")
+    rows = texts.mapInArrow(tokens, "token bigint, _row bigint, n bigint, twin bigint, digest bigint, parity array<bigint>")
     hub = F.min(F.when(F.col("twin").isNull(), F.struct("_row", "n"))).over(by_token)
     found = rows.withColumns({"hub": hub, "members": F.count_if(F.col("twin").isNull()).over(by_token)})
     found = write_scratch(found.filter("twin is not null or members > 1"), spark, "prefix-shingles")
-    sizes = found.filter("twin is not null").select("_row", F.col("n").alias("n_shingles"), "twin")
-    copies = sizes.filter("_row <> twin").select(F.col("_row").alias("a"), F.col("twin").alias("b"))
+    facts = found.filter("twin is not null").select("_row", "n", "twin", "digest", "parity")
+    copies = facts.filter("_row <> twin").select(F.col("_row").alias("a"), F.col("twin").alias("b"))
     members = found.filter("twin is null").select("token", "_row", "n", "hub")
 
-    def signature(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            hashes, bounds = shingle_sets(block, size)
-            orders = []
-            for order in ORDERS[1:]:
-                at = np.sort(prefixes(hashes, bounds, frequent.value, order, percent))
-                orders.append(np.split(hashes[at].view(np.int64), np.searchsorted(at, bounds[1:-1])))
-            yield pa.record_batch({"_row": block.rows.column("_row"),
-                                   "prefixes": pa.array([list(x) for x in zip(*orders)], pa.list_(pa.list_(pa.int64()))),
-                                   "shingles": pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())})
-
-    sets = write_scratch(texts.join(members.select("_row").distinct(), "_row").mapInArrow(
-        signature, "_row bigint, prefixes array<array<bigint>>, shingles binary"), spark, "shingle-sets")
-
-    pairs = (members.select(F.col("hub._row").alias("a"), F.col("_row").alias("b"), F.col("hub.n").alias("na"), F.col("n").alias("nb"))
-             .filter(F.col("a") != F.col("b")).filter(_alike_in_size(percent)).select("a", "b").distinct())
-    links = write_scratch(_links(pairs, sets, percent).unionByName(copies), spark, "hub-links")
+    pairs = members.select(F.col("hub._row").alias("a"), F.col("_row").alias("b")).filter("a <> b").distinct()
+    links = write_scratch(_links(pairs, facts, texts, frequent, size, percent).unionByName(copies), spark, "hub-links")
     joined = _components(links)
 
     # Documents outside the largest component around a shingle are compared with all others around it.
@@ -182,15 +219,17 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     counts = placed.groupBy("token", "component").count()
     main = counts.groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("main"),
                                        F.count(F.lit(1)).alias("components")).filter("components > 1").drop("components")
-    placed = placed.join(main, "token")
-    left = placed.filter("component <> main").select("token", F.col("_row").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-    right = placed.select("token", F.col("_row").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"), "main")
-    rest = (left.join(right, "token").filter((F.col("ca") != F.col("cb")) & ((F.col("cb") == F.col("main")) | (F.col("a") < F.col("b"))))
-            .filter(_alike_in_size(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    placed = placed.join(main, "token").join(facts.select("_row", "parity"), "_row")
+    columns = "token", "_row", "n", "parity", "component"
+    outside = placed.filter("component <> main").select(*columns).toDF("token", "a", "na", "pa", "ca")
+    around = placed.select(*columns, "main").toDF("token", "b", "nb", "pb", "cb", "main")
+    rest = (outside.join(around, "token").filter("ca <> cb and (cb = main or a < b)").filter(_can_be_similar(percent))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(pairs, ["a", "b"], "left_anti"))
-    more = write_scratch(_links(rest, sets, percent), spark, "other-links")
-    joined = _components(links.unionByName(more)) if more.limit(1).count() else joined
-    placed = sizes.select("_row", "n_shingles").join(joined, "_row", "left").withColumn("component", F.coalesce("component", "_row"))
+    rest = write_scratch(rest, spark, "other-pairs")
+    if rest.limit(1).count():
+        joined = _components(links.unionByName(_links(rest, facts, texts, frequent, size, percent)))
+    placed = facts.select("_row", F.col("n").alias("n_shingles")).join(joined, "_row", "left").withColumn("component", F.coalesce("component", "_row"))
     names = docs.select(F.col("_row").alias("component"), F.col("doc_id").alias("component_id"))
     placed = placed.join(names, "component").withColumn("is_first", F.col("_row") == F.col("component")).drop("component")
     return docs.join(placed, "_row").drop("_row")
