@@ -228,7 +228,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             .join(pairs, ["a", "b"], "left_anti"))
     rest = write_scratch(rest, spark, "other-pairs")
     if rest.limit(1).count():
-        joined = _components(links.unionByName(_links(rest, facts, texts, frequent, size, percent)))
+        more = write_scratch(_links(rest, facts, texts, frequent, size, percent), spark, "other-links")
+        joined = _components(links.unionByName(more))
     placed = facts.select("_row", F.col("n").alias("n_shingles")).join(joined, "_row", "left").withColumn("component", F.coalesce("component", "_row"))
     names = docs.select(F.col("_row").alias("component"), F.col("doc_id").alias("component_id"))
     placed = placed.join(names, "component").withColumn("is_first", F.col("_row") == F.col("component")).drop("component")
