@@ -9,8 +9,10 @@ when Spark runs in local mode.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,14 +81,25 @@ def run_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, "runs", uuid.uuid4().hex, *parts)
 
 
+def state_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Place below the shared folder for what jobs on ``data_dir`` keep from one run to the next."""
+    source = os.path.basename(data_dir.rstrip("/")) + "-" + hashlib.sha256(data_dir.encode()).hexdigest()[:12]
+    return work_path(spark, "state", source, *parts)
+
+
 def write_table(df: DataFrame, spark: SparkSession, name: str, *,
                 partition_by: list[str] | None = None, path: str | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table (replacing an earlier one) and read it back.
+    """Write ``df`` as a new version of a Parquet table and read it back.
 
     Reading back cuts the lineage: later steps start from the stored files,
-    so a lost executor costs a re-read rather than a recomputation.
+    so a lost executor costs a re-read rather than a recomputation.  Earlier
+    versions stay for DataFrames that still read them.  With ``path`` the
+    table is written there instead, replacing what it held.  Rows of one
+    partition value are brought together, so each gets few files.
     """
-    target = path or work_path(spark, "tables", name)
+    target = path or work_path(spark, "tables", name, f"version-{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -121,26 +121,16 @@ def minmax_scale(current: DataFrame, columns=MEASURES, key: str = "transaction_i
     return current.select(*out)
 
 
-def approx_distinct_customers_per_product(current: DataFrame, rsd: float = 0.02,
-                                          exact_below: int = 200) -> DataFrame:
-    """Estimated distinct customers per product, exact for small products.
-
-    HyperLogLog++ keeps one fixed-size sketch per product.  Products whose
-    estimate is below ``exact_below`` (far above the error band of 100) are
-    recounted exactly from their own (product, customer) pairs, a bounded
-    amount of work per product; large products keep the estimate.
+def approx_distinct_customers_per_product(current: DataFrame, log_entries: int = 13) -> DataFrame:
+    """Estimated distinct customers per product, in one pass.
+
+    A theta sketch of fixed size per product counts exactly up to
+    2 ** ``log_entries`` customers and within about one percent beyond.
     """
     rows = current.filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-    est = rows.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("exact_rows"),
-        F.approx_count_distinct("customer_id", rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select("product_id")
-    exact = (rows.join(small, "product_id", "left_semi")
-             .select("product_id", "customer_id").distinct()
-             .groupBy("product_id").agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, "product_id", "left")
-            .select("product_id", "exact_rows",
-                    F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("approx_customers")))
+    sketch = F.theta_sketch_agg("customer_id", log_entries)
+    return rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("exact_rows"),
+                                          F.theta_sketch_estimate(sketch).cast("double").alias("approx_customers"))
 
 
 def approx_spend_quantiles(current: DataFrame, catalogue: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.config import write_scratch
 from basketlens.functions.columns import norm_text, parse_date_any
 
 
@@ -90,10 +91,15 @@ def purchases_with_customers(current: DataFrame, shoppers: DataFrame) -> DataFra
 
     A left join on the exact customer_id keeps purchases of unknown or null
     customers; the customer side has one row per id, so no purchase repeats.
+    That side is stored first, which lets Spark split the purchases of a hot
+    customer over several tasks.  Purchases without customer get a key of
+    their own each, which no customer has, so they spread out as well.
     """
     cust = latest_shoppers(shoppers).select(
-        "customer_id", norm_text("region").alias("region"), "age", "loyalty_tier", "income_bracket")
-    return (current.join(cust, "customer_id", "left")
+        F.col("customer_id").alias("_key"), norm_text("region").alias("region"), "age", "loyalty_tier", "income_bracket")
+    cust = write_scratch(cust, current.sparkSession, "latest-customers")
+    key = F.coalesce("customer_id", F.concat(F.lit("\u0000"), F.coalesce("transaction_id", F.lit(""))))
+    return (current.withColumn("_key", key).join(cust, "_key", "left")
             .select("transaction_id", "customer_id", "product_id", "date", "amount", "channel",
                     "region", "age", "loyalty_tier", "income_bracket",
                     is_promo_flag().alias("is_promo")))

@@ -171,18 +171,18 @@ def prod_artifacts_by_phase(releases: DataFrame) -> DataFrame:
 
 
 def artifact_versions(releases: DataFrame) -> DataFrame:
-    """Each promotion of an artefact as a numbered version (ts order, then release_id)."""
-    p = _promotions(releases)
-    w = Window.partitionBy("artifact").orderBy("ts", "release_id")
-    return p.select("artifact", F.row_number().over(w).cast("bigint").alias("version"),
-                    "release_id", "ts", "final_approver")
+    """Each promotion of an artefact: one version, numbered only when versions are read."""
+    return _promotions(releases).select("artifact", "release_id", "ts", "final_approver")
 
 
 def version_summary(versions: DataFrame) -> DataFrame:
-    """Count and latest version per artefact from the version table."""
-    latest = F.max_by(F.struct("version", "release_id", "ts", "final_approver"), "version")
+    """Count and latest version per artefact; versions are numbered by ts, then release_id.
+
+    A release that arrives late takes its place in that order.
+    """
+    latest = F.max_by(F.struct(F.col("release_id"), F.col("ts"), F.col("final_approver")), F.struct("ts", "release_id"))
     return versions.groupBy("artifact").agg(F.count(F.lit(1)).alias("versions"), latest.alias("l")).select(
-        "artifact", "versions", F.col("l.version").alias("latest_version"),
+        "artifact", "versions", F.col("versions").alias("latest_version"),
         F.col("l.release_id").alias("latest_release_id"), F.col("l.ts").alias("latest_ts"),
         F.col("l.final_approver").alias("final_approver"))
 

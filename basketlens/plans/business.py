@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.config import run_path, write_table
+from basketlens.config import state_path, write_table
 from basketlens.operators import business as bx
 from basketlens.operators import serving as sv
 from basketlens.plans.features import feature_matrix_active, feature_matrix_all
@@ -50,17 +50,16 @@ def enriched_recommendations(spark: SparkSession, data_dir: str, recs: DataFrame
 
 
 def export_dashboard_feed(spark: SparkSession, insights: DataFrame, enriched: DataFrame, feed_dir: str) -> DataFrame:
-    """Write segments (JSON), recommendations (Parquet) and the KPI row (JSON), replacing the feed.
+    """Write segments (JSON), recommendations (Parquet) and the KPI row (JSON) into ``feed_dir``.
 
-    The feed is written to a new folder and the previous one is left for
-    readers still using it; ``feed_dir`` names the folder written here.
+    Each part replaces that of an earlier feed.
     """
-    insights = write_table(insights, spark, "dashboard_segments", path=os.path.join(feed_dir, "segments_parquet"))
+    insights = write_table(insights, spark, "dashboard_segments")
     insights.write.mode("overwrite").json(os.path.join(feed_dir, "segments"))
     enriched.write.mode("overwrite").parquet(os.path.join(feed_dir, "recommendations"))
-    kpi = bx.kpi_summary(insights)
+    kpi = write_table(bx.kpi_summary(insights), spark, "dashboard_kpi")
     kpi.write.mode("overwrite").json(os.path.join(feed_dir, "kpi"))
-    return spark.read.schema(kpi.schema).json(os.path.join(feed_dir, "kpi"))
+    return kpi
 
 
 def dashboard_feed_export(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
@@ -69,4 +68,4 @@ def dashboard_feed_export(spark: SparkSession, data_dir: str, feed_dir: str | No
     insights = insights_for(spark, data_dir, segments)
     enriched = sv.enrich_recommendations(train_recommender(spark, data_dir), RawTables(spark, data_dir).catalogue,
                                          segment_names(insights, segments))
-    return export_dashboard_feed(spark, insights, enriched, feed_dir or run_path(spark, "dashboard_feed"))
+    return export_dashboard_feed(spark, insights, enriched, feed_dir or state_path(spark, data_dir, "dashboard_feed"))

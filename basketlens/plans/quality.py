@@ -9,12 +9,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.config import run_path, work_path
+from basketlens.config import state_path
 from basketlens.operators import clean as cx
 from basketlens.operators import profile as prof
 from basketlens.operators import quality as qx
 from basketlens.operators.purchases import current_purchases as _current_rows
-from basketlens.sources.tables import RawTables
+from basketlens.sources.tables import RawTables, read_stored
 
 MASTER_AND_TRANSACTION_TABLES = ["purchases", "shoppers", "catalogue", "promo_offers", "partner_feed"]
 
@@ -24,6 +24,10 @@ def _tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, D
     return {n: getattr(t, n) for n in names}
 
 
+def _stored(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
+    return {n: read_stored(spark, data_dir, n) for n in names}
+
+
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return _current_rows(RawTables(spark, data_dir).purchases)
 
@@ -66,11 +70,11 @@ def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qx.schema_check_report(_tables(spark, data_dir, ["shoppers", "purchases", "catalogue"]))
+    return qx.schema_check_report(_stored(spark, data_dir, ["shoppers", "purchases", "catalogue"]))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qx.table_profile(_tables(spark, data_dir, MASTER_AND_TRANSACTION_TABLES + ["feed_files"]))
+    return qx.table_profile(_stored(spark, data_dir, MASTER_AND_TRANSACTION_TABLES + ["feed_files"]))
 
 
 def upload_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,15 +163,11 @@ def upsert_customer_master(spark: SparkSession, batch: DataFrame, master_dir: st
 
 
 def customer_master_upsert(spark: SparkSession, data_dir: str, master_dir: str | None = None) -> DataFrame:
-    """Upsert all shopper rows into a customer master (a fresh one unless given)."""
-    master_dir = master_dir or run_path(spark, "customer_master")
+    """Upsert all shopper rows into the customer master, which stays from run to run."""
+    master_dir = master_dir or state_path(spark, data_dir, "customer_master")
     return upsert_customer_master(spark, RawTables(spark, data_dir).shoppers, master_dir)
 
 
-def customer_master_path(spark: SparkSession) -> str:
-    return work_path(spark, "tables", "customer_master")
-
-
 def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift of purchase measures between the first and second half of the trade year."""
     return prof.feature_drift_psi(_current(spark, data_dir), (dt.date(2023, 1, 1), dt.date(2023, 6, 30)),

@@ -3,12 +3,11 @@ segment-count, stability and projection reports."""
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.config import work_path, write_scratch, write_table
+from basketlens.config import state_path, work_path, write_scratch, write_table
 from basketlens.operators import business as bx
 from basketlens.operators import density as dn
 from basketlens.operators import gates
@@ -26,16 +25,16 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_scratch(standardise_features(spark, data_dir), spark, "standardised_features")
 
 
-def segment_model_path(spark: SparkSession) -> str:
-    return work_path(spark, "models", "customer_segments")
+def segment_model_path(spark: SparkSession, data_dir: str) -> str:
+    return state_path(spark, data_dir, "models", "customer_segments")
 
 
-def train_segments(spark: SparkSession, matrix: DataFrame, k: int = 5, seed: int = 42,
-                   model_dir: str | None = None) -> tuple[sg.SegmentModel, DataFrame]:
+def train_segments(spark: SparkSession, matrix: DataFrame, model_dir: str, k: int = 5,
+                   seed: int = 42) -> tuple[sg.SegmentModel, DataFrame]:
     """Fit scaler and k-means, save the model, write labels and profiles."""
     matrix = write_scratch(matrix, spark, "segment_training_rows")
     model = sg.SegmentModel.fit(matrix, k, seed)
-    model.save(spark, model_dir or segment_model_path(spark))
+    model.save(spark, model_dir)
     labels = write_table(model.transform(matrix), spark, "segment_labels")
     write_table(bx.cluster_profiles(matrix, labels, model.features), spark, "segment_profiles")
     return model, labels
@@ -43,17 +42,21 @@ def train_segments(spark: SparkSession, matrix: DataFrame, k: int = 5, seed: int
 
 def segment_customers(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """k-means segments of all shoppers (labels 0..k-1), with model and profiles saved."""
-    _, labels = train_segments(spark, feature_matrix_all(spark, data_dir), k, seed)
+    _, labels = train_segments(spark, feature_matrix_all(spark, data_dir), segment_model_path(spark, data_dir), k, seed)
     return labels
 
 
 def assign_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Label feature rows with the saved segmentation model (trained first when absent)."""
-    path = model_dir or segment_model_path(spark)
+    path = model_dir or segment_model_path(spark, data_dir)
     matrix = feature_matrix_all(spark, data_dir)
-    if not os.path.exists(path.replace("file:", "")):
-        train_segments(spark, matrix, model_dir=path)
-    return sg.SegmentModel.load(spark, path).transform(matrix)
+    try:
+        model = sg.SegmentModel.load(spark, path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        model, _ = train_segments(spark, matrix, model_dir=path)
+    return model.transform(matrix)
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,17 @@ flat exports and the audit log."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.config import run_path, work_path
+from basketlens.config import run_path, state_path, work_path
 from basketlens.operators.purchases import current_purchases
 from basketlens.sources import files as fs
 from basketlens.sources import mapping as mp
 from basketlens.sources import stage as st
-from basketlens.sources.tables import RawTables, read_raw
+from basketlens.sources.tables import RawTables, read_raw, read_stored
 
 PARTNER_USER_SCHEMA = {"qty": "integer", "unit_cost": "double", "total_amount": "double", "purchase_date": "date"}
 
@@ -21,15 +23,15 @@ def stage_raw_sources(spark: SparkSession, data_dir: str, staging_dir: str | Non
 
 
 def normalise_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mp.normalise_column_names(spark, RawTables(spark, data_dir).partner_feed.schema)
+    return mp.normalise_column_names(spark, read_stored(spark, data_dir, "partner_feed").schema)
 
 
 def auto_map_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mp.auto_map_columns(spark, RawTables(spark, data_dir).partner_feed.schema)
+    return mp.auto_map_columns(spark, read_stored(spark, data_dir, "partner_feed").schema)
 
 
 def mapping_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    partner = RawTables(spark, data_dir).partner_feed
+    partner = read_stored(spark, data_dir, "partner_feed")
     return mp.mapping_summary(partner, mp.auto_map_columns(spark, partner.schema))
 
 
@@ -42,7 +44,7 @@ def validate_mapped_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mp.infer_table_schema(spark, RawTables(spark, data_dir).purchases, "transactions")
+    return mp.infer_table_schema(spark, read_stored(spark, data_dir, "purchases"), "transactions")
 
 
 def coerce_to_user_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,16 +87,17 @@ def export_csv_json(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def audit_event_append(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Stage the raw tables and append one event per staged table plus a run event to the audit log.
 
-    Without a log folder a fresh one is started from the given audit lines
-    (in line order); the appended events are returned as read back.
+    The log stays from run to run; a new one is started with the given audit
+    lines in line order.  The appended events are returned as read back.
     """
-    if log_dir is None:
-        log_dir = run_path(spark, "audit_log")
+    log_dir = log_dir or state_path(spark, data_dir, "audit_log")
+    if not st.has_audit_log(spark, log_dir):
         lines = RawTables(spark, data_dir).audit_lines.select(F.col("line_id").alias("seq"), F.col("line"))
         st.append_audit_lines(spark, lines, log_dir)
-    staged = stage_raw_sources(spark, data_dir, run_path(spark, "staging")).collect()
+    staging = run_path(spark, "staging")
+    staged = stage_raw_sources(spark, data_dir, staging).collect()
     events = [st.audit_event("DATA_UPLOAD", table=r["table"], filename=f"{r['table']}.parquet", rows=int(r["rows"]),
-                             size_mb=None) for r in staged]
+                             size_mb=st.folder_megabytes(spark, os.path.join(staging, r["table"]))) for r in staged]
     events.append(st.audit_event("PIPELINE_RUN", triggered_by="cli"))
     new = spark.createDataFrame(list(enumerate(events)), "seq long, line string")
     batch = st.append_audit_lines(spark, new, log_dir)

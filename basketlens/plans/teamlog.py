@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.config import run_path
+from basketlens.config import state_path
 from basketlens.operators import teamlog as tl
 from basketlens.sources.tables import RawTables
 
@@ -81,9 +81,8 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def register_versions(spark: SparkSession, releases: DataFrame, registry_dir: str) -> DataFrame:
     """Append versions not yet in the registry table and summarise it.
 
-    Version numbers follow from the whole release log, so they never change;
-    rows already registered are left untouched and only new (artefact,
-    release) pairs are appended.
+    Rows already registered are left untouched and only new (artefact,
+    release) pairs are appended; numbers are given on reading.
     """
     versions = tl.artifact_versions(releases)
     existing = _read_or_none(spark, registry_dir)
@@ -94,7 +93,7 @@ def register_versions(spark: SparkSession, releases: DataFrame, registry_dir: st
 
 
 def model_version_registry(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
-    registry_dir = registry_dir or run_path(spark, "version_registry")
+    registry_dir = registry_dir or state_path(spark, data_dir, "version_registry")
     return register_versions(spark, RawTables(spark, data_dir).release_log, registry_dir)
 
 
@@ -126,7 +125,7 @@ def promote_artifacts_to_prod(spark: SparkSession, data_dir: str, env_dir: str |
     """Release gate over the review and release logs, promoting what passes."""
     t = RawTables(spark, data_dir)
     decisions = tl.promotion_decisions(t.work_reviews, t.release_log)
-    env_dir = env_dir or run_path(spark, "environments")
+    env_dir = env_dir or state_path(spark, data_dir, "environments")
     return promote_artifacts(spark, decisions, os.path.join(env_dir, "dev"), os.path.join(env_dir, "prod"),
                              os.path.join(env_dir, "promotions"))
 

@@ -7,8 +7,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
-WRITE_WORDS = re.compile(r"\b(insert|update|delete|merge|drop|alter|create|truncate|grant|revoke|replace|call|exec|"
-                         r"execute|copy|attach|detach|vacuum|set)\b", re.I)
+# A writing statement can only begin the text or follow a bracket (as in WITH x AS (DELETE ...) or WITH ... ) DELETE).
+WRITING = re.compile(r"(?:^|[()])\s*(?:insert|update|delete|merge|drop|alter|create|truncate|grant|revoke|replace\s+into|call|"
+                     r"exec|execute|copy|attach|detach|vacuum|set)\b(?!\s*\()|\binto\b", re.I)
 
 
 def _strip_sql(text: str) -> str:
@@ -18,13 +19,13 @@ def _strip_sql(text: str) -> str:
 
 
 def check_read_only(query: str) -> str:
-    """Accept a single SELECT (or WITH ... SELECT) statement; refuse anything that writes."""
+    """Return a single SELECT (or WITH ... SELECT) statement unchanged; refuse anything that writes."""
     body = _strip_sql(query).rstrip(";").strip()
     if ";" in body:
         raise ValueError("only one statement may be read")
-    if not re.match(r"^(select|with)\b", body, re.I) or WRITE_WORDS.search(body):
+    if not re.match(r"^(select|with)\b", body, re.I) or WRITING.search(body):
         raise ValueError("only reading statements are allowed")
-    return body
+    return re.sub(r"[\s;]+$", "", query) if query.rstrip().endswith(";") else query
 
 
 def check_table_name(name: str) -> str:

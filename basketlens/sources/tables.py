@@ -22,6 +22,11 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(raw_schema(name)).parquet(table_path(data_dir, name))
 
 
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read raw table ``name`` with the columns and types that its files hold, declared or not."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 class RawTables:
     """Lazy accessors for the raw tables of one data folder."""
 
