@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ WORD_BYTES[[*range(9, 14), 32]] = False
 
 ORDERS = (1, 2, 3)
 CELLS = 1 << 20
-PARITY_BITS = 512
+PARITY_BITS, WIDE_BITS = 512, 8192   # the wide ones for sets of more than WIDE_FROM shingles
+WIDE_FROM = 1200
 
 
 def shingle_sets(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,13 +88,13 @@ def frequent_cells(docs: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def parities(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each text PARITY_BITS bits that tell whether an odd number of its shingles falls on them.
+def parities(hashes: np.ndarray, bounds: np.ndarray, bits: int) -> np.ndarray:
+    """For each text ``bits`` bits that tell whether an odd number of its shingles falls on them.
 
     Two texts differ in at most as many bits as there are shingles in one set only.
     """
-    at = owners(bounds) * PARITY_BITS + (hashes & np.uint64(PARITY_BITS - 1)).astype(np.int64)
-    odd = np.bincount(at, minlength=(len(bounds) - 1) * PARITY_BITS) & 1
+    at = owners(bounds) * bits + (hashes & np.uint64(bits - 1)).astype(np.int64)
+    odd = np.bincount(at, minlength=(len(bounds) - 1) * bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(bounds) - 1, -1)
 
 
@@ -112,8 +114,12 @@ def _links(pairs: DataFrame, facts: DataFrame, texts: DataFrame, frequent, size:
     whole sets are compared.
     """
     spark = pairs.sparkSession
-    one = facts.select(F.col("_row").alias("a"), F.col("n").alias("na"), F.col("digest").alias("da"), F.col("parity").alias("pa"))
-    pairs = write_scratch(pairs.join(one, "a").join(one.toDF("b", "nb", "db", "pb"), "b").filter(_can_be_similar(percent))
+    one = facts.select(F.col("_row").alias("a"), F.col("n").alias("na"), F.col("digest").alias("da"),
+                       F.col("parity").alias("pa"), F.col("wide").alias("wa"))
+    apart = F.when(F.col("wa").isNotNull() & F.col("wb").isNotNull(), _apart("wa", "wb", WIDE_BITS // 64)).otherwise(
+        _apart("pa", "pb", PARITY_BITS // 64))
+    pairs = write_scratch(pairs.join(one, "a").join(one.toDF("b", "nb", "db", "pb", "wb"), "b")
+                          .filter(_can_be_similar(apart, percent))
                           .select("a", "b", ((F.col("da") == F.col("db")) & (F.col("na") == F.col("nb"))).alias("equal")),
                           spark, "candidates")
     equal, pairs = pairs.filter("equal").select("a", "b"), pairs.filter("not equal").select("a", "b")
@@ -153,9 +159,13 @@ def _links(pairs: DataFrame, facts: DataFrame, texts: DataFrame, frequent, size:
     return compared.unionByName(equal)
 
 
-def _can_be_similar(percent: int) -> Column:
-    """Whether length and parities allow the similarity: few enough shingles lie in one set only."""
-    apart = sum(F.bit_count(F.get("pa", F.lit(i)).bitwiseXOR(F.get("pb", F.lit(i)))) for i in range(PARITY_BITS // 64))
+def _apart(a: str, b: str, longs: int) -> Column:
+    """Number of bits in which two parity columns differ."""
+    return sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(longs))
+
+
+def _can_be_similar(apart: Column, percent: int) -> Column:
+    """Whether length and differing parities allow the similarity: few enough shingles lie in one set only."""
     return ((100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
             & ((100 + percent) * apart <= (100 - percent) * (F.col("na") + F.col("nb"))))
 
@@ -194,19 +204,27 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             every = np.arange(len(block))
             twin = np.where(n > 0, row[source], row)
             none = np.arange(len(at) + len(row)) < len(at)
-            parity = parities(hashes, bounds)
+            parity = list(parities(hashes, bounds, PARITY_BITS))
+            long = np.flatnonzero(n > WIDE_FROM)
+            wide: list = [None] * len(block)
+            if len(long):
+                kept = np.isin(owners(bounds), long)
+                for i, x in zip(long, parities(hashes[kept], np.concatenate([[0], np.cumsum(n[long])]), WIDE_BITS)):
+                    wide[i] = x
             yield pa.record_batch({"token": np.concatenate([hashes[at].view(np.int64), mix64(row.astype(np.uint64)).view(np.int64)]),
                                    "_row": row[np.concatenate([text, every])], "n": n[np.concatenate([text, every])],
                                    "twin": pa.array(np.concatenate([text * 0, twin]), mask=none),
                                    "digest": pa.array(np.concatenate([text * 0, digest.view(np.int64)]), mask=none),
-                                   "parity": pa.array([None] * len(at) + list(parity), pa.list_(pa.int64()))})
+                                   "parity": pa.array([None] * len(at) + parity, pa.list_(pa.int64())),
+                                   "wide": pa.array([None] * len(at) + wide, pa.list_(pa.int64()))})
 
     by_token = Window.partitionBy("token")
-    rows = texts.mapInArrow(tokens, "token bigint, _row bigint, n bigint, twin bigint, digest bigint, parity array<bigint>")
+    rows = texts.mapInArrow(tokens, "token bigint, _row bigint, n bigint, twin bigint, digest bigint, "
+                            "parity array<bigint>, wide array<bigint>")
     hub = F.min(F.when(F.col("twin").isNull(), F.struct("_row", "n"))).over(by_token)
     found = rows.withColumns({"hub": hub, "members": F.count_if(F.col("twin").isNull()).over(by_token)})
     found = write_scratch(found.filter("twin is not null or members > 1"), spark, "prefix-shingles")
-    facts = found.filter("twin is not null").select("_row", "n", "twin", "digest", "parity")
+    facts = found.filter("twin is not null").select("_row", "n", "twin", "digest", "parity", "wide")
     copies = facts.filter("_row <> twin").select(F.col("_row").alias("a"), F.col("twin").alias("b"))
     members = found.filter("twin is null").select("token", "_row", "n", "hub")
 
@@ -219,11 +237,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     counts = placed.groupBy("token", "component").count()
     main = counts.groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("main"),
                                        F.count(F.lit(1)).alias("components")).filter("components > 1").drop("components")
-    placed = placed.join(main, "token").join(facts.select("_row", "parity"), "_row")
+    # Folded to two numbers, the parities are small enough to go along with every shingle.
+    folded = [reduce(Column.bitwiseXOR, [F.get("parity", F.lit(i)) for i in range(k, PARITY_BITS // 64, 2)]) for k in (0, 1)]
+    placed = placed.join(main, "token").join(facts.select("_row", F.array(*folded).alias("parity")), "_row")
     columns = "token", "_row", "n", "parity", "component"
     outside = placed.filter("component <> main").select(*columns).toDF("token", "a", "na", "pa", "ca")
     around = placed.select(*columns, "main").toDF("token", "b", "nb", "pb", "cb", "main")
-    rest = (outside.join(around, "token").filter("ca <> cb and (cb = main or a < b)").filter(_can_be_similar(percent))
+    rest = (outside.join(around, "token").filter("ca <> cb and (cb = main or a < b)").filter(_can_be_similar(_apart("pa", "pb", 2), percent))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(pairs, ["a", "b"], "left_anti"))
     rest = write_scratch(rest, spark, "other-pairs")
