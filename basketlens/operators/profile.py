@@ -111,13 +111,15 @@ def value_counts(current: DataFrame, columns=CATEGORICALS) -> DataFrame:
 
 
 def minmax_scale(current: DataFrame, columns=MEASURES, key: str = "transaction_id") -> DataFrame:
-    """Scale each measure to [0, 1] by its global min and max; constant columns stay unchanged."""
+    """Scale each measure to [0, 1] by its global min and max; constant columns stay unchanged.
+
+    All bounds come from one pass.
+    """
+    bounds = current.agg(*[F.struct(F.min(c).cast("double"), F.max(c).cast("double")) for c in columns]).first()
     out = [key]
-    for c in columns:
-        lo = current.select(F.min(c).cast("double")).scalar()
-        hi = current.select(F.max(c).cast("double")).scalar()
+    for c, (lo, hi) in zip(columns, bounds):
         x = F.col(c).cast("double")
-        out.append(F.when(hi > lo, (x - lo) / (hi - lo)).otherwise(x).alias(c))
+        out.append(((x - F.lit(lo)) / F.lit(hi - lo) if lo is not None and hi > lo else x).alias(c))
     return current.select(*out)
 
 
@@ -151,11 +153,8 @@ def approx_spend_quantiles(current: DataFrame, catalogue: DataFrame, accuracy: i
 def approx_median_impute(current: DataFrame, columns=MEASURES, key: str = "transaction_id",
                          accuracy: int = 10000) -> DataFrame:
     """Fill nulls of each measure with an approximate median from one pass."""
-    out = [key]
-    for c in columns:
-        m = current.select(F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy)).scalar()
-        out.append(F.coalesce(F.col(c).cast("double"), m).alias(c))
-    return current.select(*out)
+    medians = current.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy) for c in columns]).first()
+    return current.select(key, *[F.coalesce(F.col(c).cast("double"), F.lit(m)).alias(c) for c, m in zip(columns, medians)])
 
 
 def feature_drift_psi(current: DataFrame, period_a: tuple, period_b: tuple, columns=MEASURES,

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.config import state_path
+from basketlens.config import state_path, write_scratch
 from basketlens.operators import clean as cx
 from basketlens.operators import profile as prof
 from basketlens.operators import quality as qx
@@ -32,6 +32,11 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return _current_rows(RawTables(spark, data_dir).purchases)
 
 
+def _current_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key and measures of the current purchases, stored for jobs that read them twice."""
+    return write_scratch(_current(spark, data_dir).select("transaction_id", *prof.MEASURES), spark, "current-measures")
+
+
 def null_fraction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return qx.null_fraction_profile(_tables(spark, data_dir, MASTER_AND_TRANSACTION_TABLES))
 
@@ -98,7 +103,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.minmax_scale(_current(spark, data_dir))
+    return prof.minmax_scale(_current_measures(spark, data_dir))
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +119,7 @@ def parse_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_capping(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cx.outlier_capping(_current(spark, data_dir))
+    return cx.outlier_capping(_current_measures(spark, data_dir))
 
 
 def approx_distinct_customers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +132,7 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.approx_median_impute(_current(spark, data_dir))
+    return prof.approx_median_impute(_current_measures(spark, data_dir))
 
 
 def latest_master_version(spark: SparkSession, master_dir: str) -> tuple[int, DataFrame | None]:
