@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.config import ship_code
-from basketlens.llm.blocks import TextBlock, Words, owners, span_hashes, text_blocks, windows, words
+from basketlens.llm.blocks import Words, owners, span_hashes, text_blocks, windows, words
 
 # Digits, letters and all bytes of non-ASCII characters.
 WORD_BYTES = np.zeros(256, bool)

@@ -161,13 +161,15 @@ def predict(model: LanguageModel, block: TextBlock) -> tuple[list[str], np.ndarr
         return names, score
     codes, starts, ends = distinct_words(block, found)
     scores = word_votes(model.votes, *word_features(block.data, starts, ends))[codes]
-    shares = np.cumsum(np.vstack([np.zeros(len(model.labels)), word_probabilities(scores, found.bounds, model.transitions)]), axis=0)
+    each = word_probabilities(scores, found.bounds, model.transitions)
+    shares = np.cumsum(np.vstack([np.zeros(len(model.labels)), each]), axis=0)
     shares = (shares[found.bounds[1:]] - shares[found.bounds[:-1]]) / np.maximum(found.counts(), 1)[:, None]
     letters = np.concatenate([[0], np.cumsum(WORD_BYTES[:128][block.data & 127] & (block.data < 128))])
     letters = np.diff(letters[block.offsets])
     for i in np.flatnonzero(found.counts()).tolist():
         # Signs like a long dash are non-ASCII but no letters.
-        if letters[i] or any(map(str.isalpha, block.data[block.offsets[i]:block.offsets[i + 1]].tobytes().decode("utf-8", "replace"))):
+        text = block.data[block.offsets[i]:block.offsets[i + 1]]
+        if letters[i] or any(map(str.isalpha, text.tobytes().decode("utf-8", "replace"))):
             best = int(shares[i].argmax())
             names[i], score[i] = model.labels[best], min(1.0, max(0.0, shares[i, best]))
     return names, score

@@ -9,9 +9,9 @@ strings with one anchor.
 1. Stretches are shuffled by anchor, as hashes and positions.  If a whole
    stretch occurs more than once, all but its first occurrence are repeats.
 2. First occurrences of different stretches with one anchor can still overlap
-   in part, and a stretch whose anchor returns can repeat itself.  Only their bytes are shuffled; each task builds suffix arrays over
-   them, and neighbouring suffixes with 100 bytes in common are repeats of the
-   earliest one.
+   in part, and a stretch whose anchor returns can repeat itself.  Only their
+   bytes are shuffled; each task builds suffix arrays over them, and
+   neighbouring suffixes with 100 bytes in common are repeats of the earliest.
 3. The repeated strings' byte ranges are united by document and cut out.
 """
 
@@ -91,7 +91,8 @@ def _stretch_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         # Known repeats need no partner; a key of their own spreads them over the tasks.
         anchor = np.where(repeat, mix64(row.astype(np.uint64) * np.uint64(1 << 20) + start.astype(np.uint64)), anchor)
         yield pa.record_batch({"anchor": anchor.view(np.int64), "content": np.where(repeat, 0, content.view(np.int64)),
-                               "_row": row, "start": start.astype(np.int32), "count": np.where(repeat, -count, count).astype(np.int32), "loops": loops})
+                               "_row": row, "start": start.astype(np.int32),
+                               "count": np.where(repeat, -count, count).astype(np.int32), "loops": loops})
 
 
 def _contested_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,16 +166,19 @@ def _sorted_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """row, from and to: byte ranges covered by strings that start earlier.  ``docs`` has row (unique) and text."""
-    rows = docs.select("_row", "text").mapInArrow(_stretch_rows, "anchor bigint, content bigint, _row bigint, start int, count int, loops boolean")
+    rows = docs.select("_row", "text").mapInArrow(
+        _stretch_rows, "anchor bigint, content bigint, _row bigint, start int, count int, loops boolean")
     by_anchor = Window.partitionBy("anchor")
     rank = F.rank().over(by_anchor.orderBy("content", "_row", "start"))
     same = F.rank().over(by_anchor.orderBy("content"))
     marked = (rows.withColumns({"rank": rank, "same": same})
               .withColumn("contents", F.max("same").over(by_anchor))
               .withColumn("repeat", (F.col("count") < 0) | (F.col("rank") > F.col("same")))
-              .filter("repeat or loops or contents > 1").select("anchor", "_row", "start", F.abs("count").alias("count"), "repeat"))
+              .filter("repeat or loops or contents > 1")
+              .select("anchor", "_row", "start", F.abs("count").alias("count"), "repeat"))
     marked = write_scratch(marked, docs.sparkSession, "stretches")
-    whole = marked.filter("repeat").select("_row", F.col("start").alias("from"), (F.col("start") + F.col("count") + LENGTH - 1).alias("to"))
+    whole = marked.filter("repeat").select("_row", F.col("start").alias("from"), (
+        F.col("start") + F.col("count") + LENGTH - 1).alias("to"))
     contested = marked.filter("not repeat").groupBy("_row").agg(
         F.sort_array(F.collect_list(F.struct("start", "count", "anchor"))).alias("stretches"))
     parts = (docs.select("_row", "text").join(contested, "_row")

@@ -133,7 +133,8 @@ def _links(pairs: DataFrame, facts: DataFrame, texts: DataFrame, frequent, size:
                 orders.append(np.split(hashes[at].view(np.int64), np.searchsorted(at, bounds[1:-1])))
             yield pa.record_batch({"_row": block.rows.column("_row"),
                                    "prefixes": pa.array([list(x) for x in zip(*orders)], pa.list_(pa.list_(pa.int64()))),
-                                   "shingles": pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())})
+                                   "shingles": pa.array([hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])],
+                                                        pa.binary())})
 
     ends = pairs.select(F.col("a").alias("_row")).union(pairs.select("b"))
     sets = write_scratch(select_rows(texts, ends).mapInArrow(
@@ -196,7 +197,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             filled = np.flatnonzero(n)
             digest = np.zeros(len(block), np.uint64)
             digest[filled] = np.add.reduceat(mix64(hashes), bounds[filled]) if len(filled) else 0
-            _, first, same = np.unique(np.stack([digest, n.astype(np.uint64)], 1), axis=0, return_index=True, return_inverse=True)
+            _, first, same = np.unique(np.stack([digest, n.astype(np.uint64)], 1), axis=0,
+                                       return_index=True, return_inverse=True)
             source = first[same.ravel()]
             at = prefixes(hashes, bounds, frequent.value, ORDERS[0], percent)
             text = owners(bounds)[at]
@@ -243,14 +245,16 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     columns = "token", "_row", "n", "parity", "component"
     outside = placed.filter("component <> main").select(*columns).toDF("token", "a", "na", "pa", "ca")
     around = placed.select(*columns, "main").toDF("token", "b", "nb", "pb", "cb", "main")
-    rest = (outside.join(around, "token").filter("ca <> cb and (cb = main or a < b)").filter(_can_be_similar(_apart("pa", "pb", 2), percent))
+    rest = (outside.join(around, "token").filter("ca <> cb and (cb = main or a < b)")
+            .filter(_can_be_similar(_apart("pa", "pb", 2), percent))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(pairs, ["a", "b"], "left_anti"))
     rest = write_scratch(rest, spark, "other-pairs")
     if rest.limit(1).count():
         more = write_scratch(_links(rest, facts, texts, frequent, size, percent), spark, "other-links")
         joined = _components(links.unionByName(more))
-    placed = facts.select("_row", F.col("n").alias("n_shingles")).join(joined, "_row", "left").withColumn("component", F.coalesce("component", "_row"))
+    placed = facts.select("_row", F.col("n").alias("n_shingles")).join(joined, "_row", "left").withColumn(
+        "component", F.coalesce("component", "_row"))
     names = docs.select(F.col("_row").alias("component"), F.col("doc_id").alias("component_id"))
     placed = placed.join(names, "component").withColumn("is_first", F.col("_row") == F.col("component")).drop("component")
     return docs.join(placed, "_row").drop("_row")

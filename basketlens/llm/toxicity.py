@@ -9,7 +9,8 @@ linear machine is trained.
 Labels belong to whole texts, so training decides which words of a toxic text
 are the toxic ones: those far more frequent in toxic texts than chance allows,
 and from each text the word with the highest value.  The machine is fitted to
-these against all words of clean texts, and the choice is made again.  A text's score is that of its highest word, as a probability.
+these against all words of clean texts, and the choice is made again.  A
+text's score is that of its highest word, as a probability.
 
 Because the machine is linear in the landmarks, it collapses into one table
 of weights by letter triple, with which a word is scored without visiting any
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from basketlens.config import ship_code
-from basketlens.llm.blocks import LOWER, TextBlock, owners, text_blocks, words
+from basketlens.llm.blocks import TextBlock, owners, text_blocks, words
 from basketlens.llm.language import distinct_words, is_held_out
 
 DECAY = 0.6          # weight of one letter of spread
