@@ -38,6 +38,10 @@ CELLS = 1 << 20
 PARITY_BITS, WIDE_BITS = 512, 8192   # the wide ones for sets of more than WIDE_FROM shingles
 WIDE_FROM = 1200
 
+# What is known of a text: size of its set, the first text of its block with the same set, a digest and parities.
+FACTS = pa.schema([("n", pa.int64()), ("twin", pa.int64()), ("digest", pa.int64()), ("parity", pa.list_(pa.int64())),
+                   ("wide", pa.list_(pa.int64()))])
+
 
 def shingle_sets(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, ascending, and the texts' bounds in them."""
@@ -203,9 +207,6 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             at = prefixes(hashes, bounds, frequent.value, ORDERS[0], percent)
             text = owners(bounds)[at]
             at, text = at[source[text] == text], text[source[text] == text]
-            every = np.arange(len(block))
-            twin = np.where(n > 0, row[source], row)
-            none = np.arange(len(at) + len(row)) < len(at)
             parity = list(parities(hashes, bounds, PARITY_BITS))
             long = np.flatnonzero(n > WIDE_FROM)
             wide: list = [None] * len(block)
@@ -213,40 +214,41 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                 kept = np.isin(owners(bounds), long)
                 for i, x in zip(long, parities(hashes[kept], np.concatenate([[0], np.cumsum(n[long])]), WIDE_BITS)):
                     wide[i] = x
-            yield pa.record_batch({"token": np.concatenate([hashes[at].view(np.int64), mix64(row.astype(np.uint64)).view(np.int64)]),
-                                   "_row": row[np.concatenate([text, every])], "n": n[np.concatenate([text, every])],
-                                   "twin": pa.array(np.concatenate([text * 0, twin]), mask=none),
-                                   "digest": pa.array(np.concatenate([text * 0, digest.view(np.int64)]), mask=none),
-                                   "parity": pa.array([None] * len(at) + parity, pa.list_(pa.int64())),
-                                   "wide": pa.array([None] * len(at) + wide, pa.list_(pa.int64()))})
+            known = pa.StructArray.from_arrays([
+                pa.array(n), pa.array(np.where(n > 0, row[source], row)), pa.array(digest.view(np.int64)),
+                pa.array(parity, pa.list_(pa.int64())), pa.array(wide, pa.list_(pa.int64()))], fields=list(FACTS))
+            yield pa.record_batch({
+                "token": np.concatenate([hashes[at].view(np.int64), mix64(row.astype(np.uint64)).view(np.int64)]),
+                "_row": np.concatenate([row[text], row]),
+                "facts": pa.concat_arrays([pa.nulls(len(at), known.type), known])})
 
     by_token = Window.partitionBy("token")
-    rows = texts.mapInArrow(tokens, "token bigint, _row bigint, n bigint, twin bigint, digest bigint, "
-                            "parity array<bigint>, wide array<bigint>")
-    hub = F.min(F.when(F.col("twin").isNull(), F.struct("_row", "n"))).over(by_token)
-    found = rows.withColumns({"hub": hub, "members": F.count_if(F.col("twin").isNull()).over(by_token)})
-    found = write_scratch(found.filter("twin is not null or members > 1"), spark, "prefix-shingles")
-    facts = found.filter("twin is not null").select("_row", "n", "twin", "digest", "parity", "wide")
+    rows = texts.mapInArrow(tokens, "token bigint, _row bigint, facts struct<n bigint, twin bigint, digest bigint, "
+                                    "parity array<bigint>, wide array<bigint>>")
+    found = rows.withColumns({"hub": F.min(F.when(F.col("facts").isNull(), F.col("_row"))).over(by_token),
+                              "members": F.count_if(F.col("facts").isNull()).over(by_token)})
+    found = write_scratch(found.filter("facts is not null or members > 1"), spark, "prefix-shingles")
+    facts = found.filter("facts is not null").select("_row", "facts.*")
     copies = facts.filter("_row <> twin").select(F.col("_row").alias("a"), F.col("twin").alias("b"))
-    members = found.filter("twin is null").select("token", "_row", "n", "hub")
+    members = found.filter("facts is null").select("token", "_row", "hub")
 
-    pairs = members.select(F.col("hub._row").alias("a"), F.col("_row").alias("b")).filter("a <> b").distinct()
+    pairs = members.select(F.col("hub").alias("a"), F.col("_row").alias("b")).filter("a <> b").distinct()
     links = write_scratch(_links(pairs, facts, texts, frequent, size, percent).unionByName(copies), spark, "hub-links")
     joined = _components(links)
 
     # Documents outside the largest component around a shingle are compared with all others around it.
-    placed = members.select("token", "_row", "n").join(joined, "_row", "left").withColumn("component", F.coalesce("component", "_row"))
-    counts = placed.groupBy("token", "component").count()
-    main = counts.groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("main"),
-                                       F.count(F.lit(1)).alias("components")).filter("components > 1").drop("components")
     # Folded to two numbers, the parities are small enough to go along with every shingle.
     folded = [reduce(Column.bitwiseXOR, [F.get("parity", F.lit(i)) for i in range(k, PARITY_BITS // 64, 2)]) for k in (0, 1)]
-    placed = placed.join(main, "token").join(facts.select("_row", F.array(*folded).alias("parity")), "_row")
-    columns = "token", "_row", "n", "parity", "component"
-    outside = placed.filter("component <> main").select(*columns).toDF("token", "a", "na", "pa", "ca")
-    around = placed.select(*columns, "main").toDF("token", "b", "nb", "pb", "cb", "main")
-    rest = (outside.join(around, "token").filter("ca <> cb and (cb = main or a < b)")
-            .filter(_can_be_similar(_apart("pa", "pb", 2), percent))
+    place = facts.join(joined, "_row", "left").select(
+        "_row", "n", F.coalesce("component", "_row").alias("component"), folded[0].alias("p"), folded[1].alias("q"))
+    placed = members.select("token", "_row").join(place, "_row").withColumns({
+        "main": F.mode("component", True).over(by_token),
+        "mixed": (F.min("component").over(by_token) < F.max("component").over(by_token))}).filter("mixed")
+    placed = placed.select("token", "_row", "n", "component", "p", "q", "main")
+    outside = placed.filter("component <> main").drop("main").toDF("token", "a", "na", "ca", "pa", "qa")
+    around = placed.toDF("token", "b", "nb", "cb", "pb", "qb", "main")
+    apart = F.bit_count(F.col("pa").bitwiseXOR(F.col("pb"))) + F.bit_count(F.col("qa").bitwiseXOR(F.col("qb")))
+    rest = (outside.join(around, "token").filter("ca <> cb and (cb = main or a < b)").filter(_can_be_similar(apart, percent))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(pairs, ["a", "b"], "left_anti"))
     rest = write_scratch(rest, spark, "other-pairs")
