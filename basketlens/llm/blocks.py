@@ -1,7 +1,7 @@
 """Texts of Arrow batches as flat UTF-8 arrays, cut into words and hashed with NumPy.
 
 Operators that read every byte of a corpus run inside ``mapInArrow``.  They
-take the texts of a batch in blocks of a few megabytes, so a task's memory
+take the texts of a batch in blocks of a megabyte, so a task's memory
 depends on the block size and the longest single text, never on the
 partition.  A null text counts as empty.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)

@@ -56,7 +56,7 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class TokenTable:
     """Encodes blocks of texts; keeps the ids of at most ``max_pieces`` distinct pieces."""
 
-    def __init__(self, definition: str, spans: bool = False, max_pieces: int = 2_000_000):
+    def __init__(self, definition: str, spans: bool = False, max_pieces: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
