@@ -51,9 +51,10 @@ def ngram_features(host: str, path: str) -> np.ndarray:
     for text, seed in ((f"^{host}$", 1), (f"^{path}$", 2)):
         signs = np.frombuffer(text.encode(), np.uint8).astype(np.uint64)
         for n in (3, 4, 5):
-            code = np.full(max(len(signs) - n + 1, 0), seed * 8 + n, np.uint64)
+            count = max(len(signs) - n + 1, 0)
+            code = np.full(count, seed * 8 + n, np.uint64)
             for k in range(n):
-                code = code * np.uint64(1_000_003) + signs[k:len(signs) - n + 1 + k]
+                code = code * np.uint64(1_000_003) + signs[k:k + count]
             found.append((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48))
     return np.unique(np.concatenate(found)).astype(np.int64)
 

@@ -70,6 +70,15 @@ def test_url_rules(spark):
     assert found["http://shop.net/fr/"].verdict == "block" and found["x://www.example.com/en/"].verdict == "allow"
 
 
+def test_urls_with_path_or_host_of_one_letter(spark):
+    labelled = spark.createDataFrame([("a.org", "/", False), ("b", "/bad/page", True), ("c", "/", False), ("", "", False)],
+                                     "host string, path string, blocked boolean")
+    pages = spark.createDataFrame([(1, "http://a.org/"), (2, "http://b/bad/page"), (3, "http://c/"), (4, None)],
+                                  "page_id long, url string")
+    found = {r.page_id: r.verdict for r in judge_urls(pages, labelled, []).collect()}
+    assert found == {1: "allow", 2: "block", 3: "allow", 4: "allow"}
+
+
 def test_url_model_agrees_with_rules_it_has_not_seen_applied(spark, sf001):
     rows = [r for r in page_verdicts(spark, sf001).collect() if r.rule]
     agree = sum((r.p_blocked >= 0.5) == (r.verdict == "block") for r in rows)
