@@ -12,6 +12,9 @@ strings with one anchor.
    in part, and a stretch whose anchor returns can repeat itself.  Only their
    bytes are shuffled; each task builds suffix arrays over them, and
    neighbouring suffixes with 100 bytes in common are repeats of the earliest.
+   An anchor in a phrase that many texts share has more bytes than a suffix
+   array should hold.  Its strings are shuffled one by one, as 64-bit hashes and
+   positions, so they spread over all tasks.
 3. The repeated strings' byte ranges are united by document and cut out.
 """
 
@@ -34,6 +37,7 @@ from basketlens.llm.suffixes import same_prefix, suffix_array
 
 LENGTH, ANCHOR = 100, 32
 SORTED_BYTES = 2 << 20     # bytes of stretches per suffix array; one anchor's stretches stay together
+COMMON_BYTES = 4 << 20     # an anchor with more bytes of contested stretches is common
 
 
 def _sliding(values: np.ndarray, size: int, choose: np.ufunc) -> np.ndarray:
@@ -45,8 +49,7 @@ def _sliding(values: np.ndarray, size: int, choose: np.ufunc) -> np.ndarray:
     return choose(values[:len(values) - (size - width)], values[size - width:])
 
 
-def anchored_stretches(data: np.ndarray, offsets: np.ndarray,
-                       seed: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchored_stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, first string, number of strings and ``loops`` of each stretch, over all strings within one text.
 
     Only in a stretch with ``loops``, where the anchor returns, can a string repeat within the stretch.
@@ -57,8 +60,6 @@ def anchored_stretches(data: np.ndarray, offsets: np.ndarray,
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     at = np.arange(len(data) - ANCHOR + 1)
     runs, hashes = LENGTH - ANCHOR + 1, span_hashes(byte_codes(data), at, at + ANCHOR)
-    if seed:
-        hashes = mix64(hashes + np.uint64(seed))
     low = _sliding(hashes, runs, np.minimum)
     edge = np.zeros(runs - 1, np.uint64)
     anchors = np.flatnonzero(_sliding(np.concatenate([edge, low, edge]), runs, np.maximum) == hashes)
@@ -77,6 +78,10 @@ def anchored_stretches(data: np.ndarray, offsets: np.ndarray,
     return low[start], start, np.flatnonzero(ends) + 1 - start, np.isin(low[start], returning)
 
 
+def _own_key(row: np.ndarray, start: np.ndarray) -> np.ndarray:
+    return mix64(row.astype(np.uint64) * np.uint64(1 << 20) + start.astype(np.uint64))
+
+
 def _stretch_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each stretch once per block and content; further ones are repeats already and say so."""
     for block in text_blocks(batches):
@@ -89,31 +94,50 @@ def _stretch_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         repeat = np.zeros(len(order), bool)
         repeat[order[1:]] = content[order[1:]] == content[order[:-1]]
         # Known repeats need no partner; a key of their own spreads them over the tasks.
-        anchor = np.where(repeat, mix64(row.astype(np.uint64) * np.uint64(1 << 20) + start.astype(np.uint64)), anchor)
+        anchor = np.where(repeat, _own_key(row, start), anchor)
         yield pa.record_batch({"anchor": anchor.view(np.int64), "content": np.where(repeat, 0, content.view(np.int64)),
                                "_row": row, "start": start.astype(np.int32),
                                "count": np.where(repeat, -count, count).astype(np.int32), "loops": loops})
 
 
-def _contested_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of contested stretches, cut again by a second anchor so that common phrases spread out."""
+def _contested_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of contested stretches by anchor, with count 0; those of common anchors as single strings by hash.
+
+    Of equal strings in a block only the first needs a partner; the others are
+    repeats already, and neighbouring ones make one row with a negative count.
+    """
     for block in text_blocks(batches):
         lists = block.rows.column("stretches")
         text = owners(np.asarray(lists.offsets) - lists.offsets[0].as_py())
-        items = lists.flatten()
-        begin = items.field("start").to_numpy() + block.offsets[text]
-        size = items.field("count").to_numpy() + LENGTH - 1
-        bounds = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
-        data = block.data[np.repeat(begin - bounds[:-1], size) + np.arange(bounds[-1])]
-        second, start, count, _ = anchored_stretches(data, bounds, seed=1)
-        of = np.searchsorted(bounds, start, "right") - 1
-        key = mix64(items.field("anchor").to_numpy().view(np.uint64)[of] ^ second)
-        ends = start + count + LENGTH - 1
-        raw = data.tobytes()
+        items, rows = lists.flatten(), block.rows.column("_row").to_numpy()
+        start, count = items.field("start").to_numpy(), items.field("count").to_numpy()
+        begin, common = start + block.offsets[text], items.field("common").to_numpy(zero_copy_only=False)
+        raw, few = block.data.tobytes(), np.flatnonzero(~common)
+        ends = begin + count + LENGTH - 1
+        yield pa.record_batch({
+            "key": items.field("anchor").to_numpy()[few], "_row": rows[text[few]], "start": start[few],
+            "count": np.zeros(len(few), np.int32),
+            "bytes": pa.array([raw[a:b] for a, b in zip(begin[few].tolist(), ends[few].tolist())], pa.binary())})
+        if not common.any():
+            continue
+        bounds = np.concatenate([[0], np.cumsum(count[common], dtype=np.int64)])
+        of = owners(bounds)
+        at = begin[common][of] + np.arange(bounds[-1]) - bounds[of]
+        text = text[common][of]
+        row, start = rows[text], at - block.offsets[text]
+        key = span_hashes(byte_codes(block.data), at, at + LENGTH)
+        order = np.lexsort((start, row, key))
+        repeat = np.zeros(len(order), bool)
+        repeat[order[1:]] = key[order[1:]] == key[order[:-1]]
+        single, known = np.flatnonzero(~repeat), np.flatnonzero(repeat)
+        new = np.flatnonzero(np.append(True, np.diff(at[known]) != 1)[:len(known)])
+        length, known = np.diff(np.append(new, len(known))), known[new]
+        chosen = np.concatenate([single, known])
         yield pa.record_batch({
-            "key": key.view(np.int64), "_row": block.rows.column("_row").to_numpy()[text[of]],
-            "start": (begin[of] - block.offsets[text[of]] + start - bounds[of]).astype(np.int32),
-            "bytes": pa.array([raw[a:b] for a, b in zip(start.tolist(), ends.tolist())], pa.binary())})
+            "key": np.concatenate([key[single], _own_key(row[known], start[known])]).view(np.int64),
+            "_row": row[chosen], "start": start[chosen].astype(np.int32),
+            "count": np.concatenate([np.ones(len(single)), -length]).astype(np.int32),
+            "bytes": pa.nulls(len(chosen), pa.binary())})
 
 
 def _repeated_strings(table: pa.RecordBatch) -> pa.RecordBatch:
@@ -123,7 +147,7 @@ def _repeated_strings(table: pa.RecordBatch) -> pa.RecordBatch:
     the smallest position in the joined text is the earliest occurrence.
     """
     _, ends, data = table.column("bytes").buffers()
-    cuts = np.frombuffer(ends, np.int32)[table.column("bytes").offset:][:table.num_rows + 1].astype(np.int64)
+    cuts = np.frombuffer(ends, np.int64)[table.column("bytes").offset:][:table.num_rows + 1]
     size, n = np.diff(cuts), table.num_rows
     text = np.insert(np.frombuffer(data, np.uint8)[cuts[0]:cuts[-1]], cuts[1:] - cuts[0], 0)
     begins = cuts[:-1] - cuts[0] + np.arange(n)
@@ -141,17 +165,41 @@ def _repeated_strings(table: pa.RecordBatch) -> pa.RecordBatch:
                             "to": (repeats[last] + shift + LENGTH).astype(np.int32)})
 
 
+def _joined(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """All rows in one batch; with large_binary there is no limit that would need a second one."""
+    (batch,) = pa.Table.from_batches(held).combine_chunks().to_batches()
+    return batch
+
+
 def _sorted_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join incoming stretches up to SORTED_BYTES, whole keys at a time, and search each join."""
+    """Repeats among incoming rows, which are sorted by key and position.
+
+    A single string is a repeat if the one before has its key.  Stretches are
+    joined up to SORTED_BYTES, whole keys at a time, and each join is searched.
+    """
     held: list[pa.RecordBatch] = []
+    before = None
     for batch in batches:
-        held.append(batch)
+        count = batch.column("count").to_numpy()
+        strings = batch.filter(pa.array(count != 0))
+        if strings.num_rows:
+            key, count = strings.column("key").to_numpy(), count[count != 0]
+            again = np.append(key[0] == before, key[1:] == key[:-1]) | (count < 0)
+            before = key[-1]
+            start = strings.column("start").to_numpy()[again]
+            yield pa.record_batch({"_row": strings.column("_row").to_numpy()[again], "from": start,
+                                   "to": start + np.abs(count[again]) + np.int32(LENGTH - 1)})
+        batch = batch.filter(pa.array(batch.column("count").to_numpy() == 0))
+        if not batch.num_rows:
+            continue
+        held.append(pa.record_batch({**{name: batch.column(name) for name in ("key", "_row", "start")},
+                                     "bytes": batch.column("bytes").cast(pa.large_binary())}))
         if sum(b.column("bytes").nbytes for b in held) < SORTED_BYTES:
             continue
-        joined = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        joined = _joined(held)
         keys = joined.column("key").to_numpy()
         cut = int(np.searchsorted(keys, keys[-1]))   # the last key may go on in the next batch
-        size = np.frombuffer(joined.column("bytes").buffers()[1], np.int32)[joined.column("bytes").offset:][:len(keys) + 1]
+        size = np.frombuffer(joined.column("bytes").buffers()[1], np.int64)[joined.column("bytes").offset:][:len(keys) + 1]
         begin = 0
         while begin < cut:
             end = min(cut, max(begin + 1, int(np.searchsorted(size, size[begin] + SORTED_BYTES))))
@@ -159,46 +207,48 @@ def _sorted_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield _repeated_strings(joined.slice(begin, end - begin))
             begin = end
         held = [joined.slice(cut)]
-    rest = [b for b in held if b.num_rows]
-    if rest:
-        yield _repeated_strings(pa.Table.from_batches(rest).combine_chunks().to_batches()[0])
+    if held:
+        yield _repeated_strings(_joined(held))
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
+def repeated_ranges(docs: DataFrame, common_bytes: int = COMMON_BYTES) -> DataFrame:
     """row, from and to: byte ranges covered by strings that start earlier.  ``docs`` has row (unique) and text."""
     rows = docs.select("_row", "text").mapInArrow(
         _stretch_rows, "anchor bigint, content bigint, _row bigint, start int, count int, loops boolean")
     by_anchor = Window.partitionBy("anchor")
     rank = F.rank().over(by_anchor.orderBy("content", "_row", "start"))
     same = F.rank().over(by_anchor.orderBy("content"))
+    repeat = (F.col("count") < 0) | (F.col("rank") > F.col("same"))
+    contested_bytes = F.sum(F.when(~repeat, F.col("count") + LENGTH - 1)).over(by_anchor)
     marked = (rows.withColumns({"rank": rank, "same": same})
-              .withColumn("contents", F.max("same").over(by_anchor))
-              .withColumn("repeat", (F.col("count") < 0) | (F.col("rank") > F.col("same")))
+              .withColumns({"contents": F.max("same").over(by_anchor), "repeat": repeat,
+                            "common": F.coalesce(contested_bytes > common_bytes, F.lit(False))})
               .filter("repeat or loops or contents > 1")
-              .select("anchor", "_row", "start", F.abs("count").alias("count"), "repeat"))
+              .select("anchor", "_row", "start", F.abs("count").alias("count"), "repeat", "common"))
     marked = write_scratch(marked, docs.sparkSession, "stretches")
     whole = marked.filter("repeat").select("_row", F.col("start").alias("from"), (
         F.col("start") + F.col("count") + LENGTH - 1).alias("to"))
     contested = marked.filter("not repeat").groupBy("_row").agg(
-        F.sort_array(F.collect_list(F.struct("start", "count", "anchor"))).alias("stretches"))
+        F.sort_array(F.collect_list(F.struct("start", "count", "anchor", "common"))).alias("stretches"))
     parts = (docs.select("_row", "text").join(contested, "_row")
-             .mapInArrow(_contested_bytes, "key bigint, _row bigint, start int, bytes binary")
+             .mapInArrow(_contested_parts, "key bigint, _row bigint, start int, count int, bytes binary")
              .repartition("key").sortWithinPartitions("key", "_row", "start")
              .mapInArrow(_sorted_groups, "_row bigint, from int, to int"))
     return whole.unionByName(parts)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, common_bytes: int = COMMON_BYTES) -> DataFrame:
     """``docs`` with kept (binary), n_bytes, n_removed and n_spans.
 
     ``docs`` needs doc_id and text and keeps its columns.  Texts are compared
     as UTF-8 bytes; a null text is empty.  Of equal strings the one in the
     smallest doc_id stays, or the first within a document; rows with the same
     doc_id are ordered by text.  ``kept`` can end or begin within a character.
+    ``common_bytes`` bounds a task's memory, never what is found.
     """
     ship_code(docs.sparkSession)
     docs = number_documents(docs.drop("kept", "n_bytes", "n_removed", "n_spans"))
-    ranges = repeated_ranges(docs).groupBy("_row").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
+    ranges = repeated_ranges(docs, common_bytes).groupBy("_row").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
     added = "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     schema = StructType([*docs.schema.fields, *StructType.fromDDL(added).fields])
 

@@ -7,7 +7,7 @@ import pytest
 
 from basketlens.llm.decontaminate import benchmark_overlap
 from basketlens.llm.fingerprint import edited_fingerprints
-from basketlens.llm.repeats import remove_repeats
+from basketlens.llm.repeats import COMMON_BYTES, remove_repeats
 from basketlens.llm.similar import similar_documents
 from basketlens.llm.suffixes import suffix_array
 
@@ -69,14 +69,18 @@ def test_suffix_array_equals_sorting():
         assert suffix_array(text, 128).tolist() == sorted(range(len(text)), key=lambda i: text.tobytes()[i:])
 
 
-def test_repeats_equal_brute_force(spark):
+@pytest.mark.parametrize("common_bytes", [COMMON_BYTES, 2000, 0])
+def test_repeats_equal_brute_force(spark, common_bytes):
     rng = random.Random(3)
     parts = ["ab", "a" * 30, "xyz ", "é", "1", "\0", "the quick brown fox "]
     base = ["".join(rng.choice(parts) for _ in range(rng.randint(5, 60))) for _ in range(12)]
     rows = [(i, "".join(rng.choice(base)[rng.randint(0, 40):][:rng.randint(20, 400)] + rng.choice(["", "Q"])
                         for _ in range(rng.randint(0, 5)))) for i in range(200)]
     rows += [(1000, None), (1001, "a" * 5000), (1002, "a" * 300), (1003, "line of text, again and again. " * 7)]
-    found = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()}
+    phrase = "a phrase of less than a hundred bytes that very many texts share, each in words of its own; "
+    rows += [(2000 + i, f"{rng.random()} {phrase}{'and so on ' * (i % 3)}{rng.random()}" + "." * 20) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r for r in remove_repeats(docs, common_bytes).collect()}
     seen = set()
     for doc_id, text in rows:
         data = (text or "").encode()
