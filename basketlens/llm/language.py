@@ -154,24 +154,31 @@ def train(texts: list[str], labels: list[str], steps: int = 25, rate: float = 0.
 
 
 def predict(model: LanguageModel, block: TextBlock) -> tuple[list[str], np.ndarray]:
-    """Language and its share of the words for each text; ``und`` and 0 without a letter."""
+    """Language and its share of the words for each text.
+
+    ``und`` and 0 without a letter; ``und`` and NaN if the model knows no language.
+    """
     found = words(block, WORD_BYTES)
     names, score = ["und"] * len(block), np.zeros(len(block))
-    if not len(found.hashes) or not model.labels:
+    if not len(found.hashes):
+        return names, score
+    letters = np.concatenate([[0], np.cumsum(WORD_BYTES[:128][block.data & 127] & (block.data < 128))])
+    lettered = np.diff(letters[block.offsets]) > 0
+    for i in np.flatnonzero((found.counts() > 0) & ~lettered).tolist():
+        # Signs like a long dash are non-ASCII but no letters.
+        text = block.data[block.offsets[i]:block.offsets[i + 1]]
+        lettered[i] = any(map(str.isalpha, text.tobytes().decode("utf-8", "replace")))
+    if not model.labels:
+        score[lettered] = np.nan
         return names, score
     codes, starts, ends = distinct_words(block, found)
     scores = word_votes(model.votes, *word_features(block.data, starts, ends))[codes]
     each = word_probabilities(scores, found.bounds, model.transitions)
     shares = np.cumsum(np.vstack([np.zeros(len(model.labels)), each]), axis=0)
     shares = (shares[found.bounds[1:]] - shares[found.bounds[:-1]]) / np.maximum(found.counts(), 1)[:, None]
-    letters = np.concatenate([[0], np.cumsum(WORD_BYTES[:128][block.data & 127] & (block.data < 128))])
-    letters = np.diff(letters[block.offsets])
-    for i in np.flatnonzero(found.counts()).tolist():
-        # Signs like a long dash are non-ASCII but no letters.
-        text = block.data[block.offsets[i]:block.offsets[i + 1]]
-        if letters[i] or any(map(str.isalpha, text.tobytes().decode("utf-8", "replace"))):
-            best = int(shares[i].argmax())
-            names[i], score[i] = model.labels[best], min(1.0, max(0.0, shares[i, best]))
+    for i in np.flatnonzero(lettered).tolist():
+        best = int(shares[i].argmax())
+        names[i], score[i] = model.labels[best], min(1.0, max(0.0, shares[i, best]))
     return names, score
 
 
@@ -192,8 +199,8 @@ def identify_language(docs: DataFrame, labelled: DataFrame, per_language: int =
     ``labelled`` needs doc_id, text and lang; of each language at most
     ``per_language`` texts are learned from, those of up to ``usual_chars``
     characters first.  ``docs`` needs text and keeps all its columns.  A text
-    that is null or has no letter gets ``und`` and score 0, as does every text
-    if nothing labelled is given.
+    that is null or has no letter gets ``und`` and score 0.  If nothing labelled
+    is given, a text with letters gets ``und`` and no score (null).
     """
     spark = docs.sparkSession
     ship_code(spark)
@@ -204,7 +211,8 @@ def identify_language(docs: DataFrame, labelled: DataFrame, per_language: int =
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             names, score = predict(shared.value, block)
-            yield pa.RecordBatch.from_arrays([*block.rows.columns, pa.array(names, pa.string()), pa.array(score)],
+            yield pa.RecordBatch.from_arrays([*block.rows.columns, pa.array(names, pa.string()),
+                                              pa.array(score, from_pandas=True)],
                                              names=[*block.rows.schema.names, "lang_pred", "score"])
 
     return docs.drop("lang_pred", "score").mapInArrow(label, schema)

@@ -23,8 +23,11 @@ from basketlens.llm.similar import similar_documents
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose text is missing or has no letter; no language can be told from them."""
-    return identify_language(docs, docs).filter("lang_pred <> 'und'").select(*docs.columns)
+    """Drop documents whose text is missing or has no letter; no language can be told from them.
+
+    If no document is labelled, no language can be learned, and all texts with letters stay.
+    """
+    return identify_language(docs, docs).filter("score > 0 or score is null").select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

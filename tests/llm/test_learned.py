@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from basketlens.llm.language import document_languages, identify_language
 from basketlens.llm.toxicity import document_toxicity, score_toxicity
 from basketlens.llm.urls import RULES, judge_urls, page_verdicts
+from corpus_pipeline import keep_known_languages
 
 
 def test_languages_of_held_out_documents(spark, sf001):
@@ -21,6 +22,14 @@ def test_language_odd_rows(spark, odd_docs, no_docs):
     assert identify_language(no_docs, odd_docs).count() == 0
 
 
+def test_texts_with_letters_stay_without_labels(spark):
+    rows = [(1, "a few words", None), (2, "世界", None), (3, "12 — 34", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_known_languages(spark, docs, "").collect()} == {1, 2}
+    labelled = docs.withColumn("lang", F.lit("en"))
+    assert {r.doc_id for r in keep_known_languages(spark, labelled, "").collect()} == {1, 2}
+
+
 def test_code_switched_text(spark):
     # Made-up sentences in two languages.
     english = ["the house of the river and the old mill with many windows", "they were reading a letter that the king had sent"]
