@@ -10,7 +10,9 @@ Groups of copies are never expanded into pairs.  Among the documents with a
 shingle in common one is the hub, and only the hub is compared with the
 others.  Documents that a hub has joined need no further comparison with each
 other; what is left, pairs of documents still in different components, is
-compared in a second join.
+compared in a second join.  There a shingle's place in the order bounds how
+large a similar set can be, and only documents whose sizes fit meet.  So pages
+that share a template, but too little of their text, form no pairs.
 """
 
 from __future__ import annotations
@@ -175,6 +177,36 @@ def _can_be_similar(apart: Column, percent: int) -> Column:
             & ((100 + percent) * apart <= (100 - percent) * (F.col("na") + F.col("nb"))))
 
 
+def meetings(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a document (a) outside the main component around a shingle and one (b) around it that can be similar.
+
+    Similar sets of na and nb shingles share at least percent * (na + nb) /
+    (100 + percent) of them.  So the first shingle they share has at least as
+    many from its place on in either set, which bounds the size of the other.
+    Only if the bound is not below a set's own size can the other be the larger
+    one.  Both the role and a range of sizes are part of the join key.
+    """
+    def group(size: Column) -> Column:
+        return F.floor(4 * F.log(size)).cast("int")
+
+    def keys(low: Column, high: Column, role: int) -> Column:
+        return F.transform(F.sequence(group(low), group(high)), lambda g: 2 * g + role)
+
+    n, most = F.col("n"), F.col("most")
+    placed = placed.withColumn("most", F.expr(f"{100 + percent} * (n - place) div {percent} - n"))
+    own = 2 * group(n)
+    larger = F.when(most >= n, keys(n, F.least(most, F.expr(f"100 * n div {percent}")), 1)).otherwise(
+        F.array().cast("array<int>"))
+    smaller = keys(F.expr(f"({percent} * n + 99) div 100"), F.least(n, most), 0)
+    columns = ["token", "_row", "n", "component", "p", "q", "most"]
+    outside = placed.filter("component <> main").select(*columns, F.explode(F.concat(larger, smaller)).alias("meet"))
+    around = placed.select(*columns, "main", F.explode(
+        F.when(most >= n, F.array(own, own + 1)).otherwise(F.array(own + 1))).alias("meet"))
+    return (outside.toDF("token", "a", "na", "ca", "pa", "qa", "ma", "meet")
+            .join(around.toDF("token", "b", "nb", "cb", "pb", "qb", "mb", "main", "meet"), ["token", "meet"])
+            .filter("na <= mb and nb <= ma"))
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with n_shingles, component_id and is_first.
 
@@ -206,7 +238,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             source = first[same.ravel()]
             at = prefixes(hashes, bounds, frequent.value, ORDERS[0], percent)
             text = owners(bounds)[at]
-            at, text = at[source[text] == text], text[source[text] == text]
+            place = np.arange(len(at)) - np.searchsorted(text, text)
+            own = source[text] == text
+            at, text, place = at[own], text[own], place[own]
             parity = list(parities(hashes, bounds, PARITY_BITS))
             long = np.flatnonzero(n > WIDE_FROM)
             wide: list = [None] * len(block)
@@ -220,17 +254,18 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             yield pa.record_batch({
                 "token": np.concatenate([hashes[at].view(np.int64), mix64(row.astype(np.uint64)).view(np.int64)]),
                 "_row": np.concatenate([row[text], row]),
+                "place": np.concatenate([place, np.zeros(len(row), np.int64)]).astype(np.int32),
                 "facts": pa.concat_arrays([pa.nulls(len(at), known.type), known])})
 
     by_token = Window.partitionBy("token")
-    rows = texts.mapInArrow(tokens, "token bigint, _row bigint, facts struct<n bigint, twin bigint, digest bigint, "
+    rows = texts.mapInArrow(tokens, "token bigint, _row bigint, place int, facts struct<n bigint, twin bigint, digest bigint, "
                                     "parity array<bigint>, wide array<bigint>>")
     found = rows.withColumns({"hub": F.min(F.when(F.col("facts").isNull(), F.col("_row"))).over(by_token),
                               "members": F.count_if(F.col("facts").isNull()).over(by_token)})
     found = write_scratch(found.filter("facts is not null or members > 1"), spark, "prefix-shingles")
     facts = found.filter("facts is not null").select("_row", "facts.*")
     copies = facts.filter("_row <> twin").select(F.col("_row").alias("a"), F.col("twin").alias("b"))
-    members = found.filter("facts is null").select("token", "_row", "hub")
+    members = found.filter("facts is null").select("token", "_row", "place", "hub")
 
     pairs = members.select(F.col("hub").alias("a"), F.col("_row").alias("b")).filter("a <> b").distinct()
     links = write_scratch(_links(pairs, facts, texts, frequent, size, percent).unionByName(copies), spark, "hub-links")
@@ -241,14 +276,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     folded = [reduce(Column.bitwiseXOR, [F.get("parity", F.lit(i)) for i in range(k, PARITY_BITS // 64, 2)]) for k in (0, 1)]
     place = facts.join(joined, "_row", "left").select(
         "_row", "n", F.coalesce("component", "_row").alias("component"), folded[0].alias("p"), folded[1].alias("q"))
-    placed = members.select("token", "_row").join(place, "_row").withColumns({
+    placed = members.select("token", "_row", "place").join(place, "_row").withColumns({
         "main": F.mode("component", True).over(by_token),
         "mixed": (F.min("component").over(by_token) < F.max("component").over(by_token))}).filter("mixed")
-    placed = placed.select("token", "_row", "n", "component", "p", "q", "main")
-    outside = placed.filter("component <> main").drop("main").toDF("token", "a", "na", "ca", "pa", "qa")
-    around = placed.toDF("token", "b", "nb", "cb", "pb", "qb", "main")
     apart = F.bit_count(F.col("pa").bitwiseXOR(F.col("pb"))) + F.bit_count(F.col("qa").bitwiseXOR(F.col("qb")))
-    rest = (outside.join(around, "token").filter("ca <> cb and (cb = main or a < b)").filter(_can_be_similar(apart, percent))
+    rest = (meetings(placed, percent).filter("ca <> cb and (cb = main or a < b)").filter(_can_be_similar(apart, percent))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(pairs, ["a", "b"], "left_anti"))
     rest = write_scratch(rest, spark, "other-pairs")

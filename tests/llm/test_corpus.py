@@ -4,11 +4,12 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketlens.llm.decontaminate import benchmark_overlap
 from basketlens.llm.fingerprint import edited_fingerprints
 from basketlens.llm.repeats import COMMON_BYTES, remove_repeats
-from basketlens.llm.similar import similar_documents
+from basketlens.llm.similar import meetings, similar_documents
 from basketlens.llm.suffixes import suffix_array
 
 WORDS = [f"w{i}" for i in range(300)]
@@ -37,7 +38,28 @@ def shingles(text, size):
     return {tuple(words[i:i + size]) for i in range(max(len(words) - size + 1, 1))} if words else set()
 
 
-def test_components_equal_brute_force(copies):
+@pytest.fixture(scope="module")
+def templates(spark):
+    """Pages of two templates, each with some words of its own, so that many pairs are just above or below the threshold."""
+    rng, rows = random.Random(5), []
+    for size in (12, 60):
+        base = [rng.choice(WORDS) for _ in range(size)]
+        for i in range(120):
+            own = [f"own{size}-{i}-{k}" for k in range(rng.randint(0, size // 6))]
+            rows.append((len(rows), " ".join(base + own)))
+    return spark.createDataFrame(rows, "doc_id long, text string").repartition(5).cache()
+
+
+def test_pages_of_a_template_form_no_pairs(spark):
+    # Ten shingles each; the second in order is the first of nine that all share.
+    placed = spark.range(300).selectExpr("7L token", "id _row", "1 place", "10L n", "id component", "0L p", "0L q", "0L main")
+    assert meetings(placed, 85).count() == 0
+    assert meetings(placed.withColumn("place", F.lit(0)), 85).filter("a < b").count() > 0
+
+
+@pytest.mark.parametrize("name", ["copies", "templates"])
+def test_components_equal_brute_force(request, name):
+    copies = request.getfixturevalue(name)
     sets = {r.doc_id: shingles(r.text, 4) for r in copies.collect()}
     parent = {i: i for i in sets}
 
