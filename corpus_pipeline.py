@@ -1,10 +1,10 @@
 """Training sequences from raw documents, in five stages.
 
-Texts without a recognisable language go, one document of each group of near
-duplicates stays, passages that occur earlier in the corpus are cut out,
-documents that hold benchmark passages go, and the rest is packed into token
-sequences.  Every stage is written before the next one starts, so a lost
-executor costs at most one stage's tasks.
+Texts without a letter go, one document of each group of near duplicates
+stays, passages that occur earlier in the corpus are cut out, documents that
+hold benchmark passages go, and the rest is packed into token sequences.
+Every stage is written before the next one starts, so a lost executor costs
+at most one stage's tasks.
 """
 
 from __future__ import annotations
