@@ -27,12 +27,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.config import ship_code, write_scratch
-from basketlens.llm.blocks import TextBlock, byte_codes, flat_texts, span_hashes, text_blocks
+from basketlens.config import write_scratch
+from basketlens.llm.blocks import TextBlock, byte_codes, flat_texts, frugal, prepare_workers, span_hashes, text_blocks
 from basketlens.llm.tokens import piece_starts, read_tokenizer
 
-BLOCK_BYTES = 4 << 20
-MAX_PIECES = 600_000
+BLOCK_BYTES = 2 << 20
+MAX_PIECES = 400_000
 
 _PAIRS = "array<struct<a: int, b: int, n: bigint>>"
 _BLOCKS = (f"block bigint, docs binary, pieces binary, width int, links binary, n_links binary, pairs {_PAIRS}, "
@@ -345,12 +345,12 @@ def token_alignment(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", other
     no rows.
     """
     spark = docs.sparkSession
-    ship_code(spark)
+    prepare_workers(spark)
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, other), "rb") as f:
         shared = spark.sparkContext.broadcast((read_tokenizer(folder, tokenizer), f.read()))
     plain = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    blocks = write_scratch(plain.mapInArrow(_aligner(shared), _BLOCKS), spark, "aligned-blocks")
+    blocks = write_scratch(plain.mapInArrow(frugal(_aligner(shared)), _BLOCKS), spark, "aligned-blocks")
 
     met = blocks.filter("block is not null").select("block", F.inline("pairs"))
     fast = blocks.filter("block is null").select(F.inline("same")).groupBy("a", "b").agg(F.sum("n").alias("n"))

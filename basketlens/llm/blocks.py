@@ -2,24 +2,32 @@
 
 Operators that read every byte of a corpus run inside ``mapInArrow``.  They
 take the texts of a batch in blocks of a megabyte, so a task's memory
-depends on the block size and the longest single text, never on the
-partition.  A null text counts as empty.
+depends on the sizes of batch and block and the longest single text, never on
+the partition.  ``prepare_workers`` keeps the batches small, and ``frugal`` gives
+a task's memory back to the machine.  A null text counts as empty.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from basketlens.config import ship_code
 
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
+_OTHER_CODES = np.random.default_rng(21).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
 # Byte 65-90 (A-Z) to lower case; every other byte, also of other letters, stays.
@@ -27,6 +35,25 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the workers and have texts reach them in batches of a few megabytes."""
+    ship_code(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
+def frugal(run: Callable[[Iterable], Iterator]) -> Callable[[Iterable], Iterator]:
+    """``run`` for ``mapInArrow``, with all free memory given back at a task's end: idle workers live on."""
+    @wraps(run)
+    def task(batches: Iterable) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)   # only in the GNU C library
+        if trim:
+            trim(0)
+
+    return task
+
+
 @dataclass
 class TextBlock:
     """Rows of a record batch with their texts: text i is data[offsets[i]:offsets[i + 1]]."""
@@ -67,11 +94,14 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
 
 
 def _power_table(base: int, n: int) -> np.ndarray:
+    """1, base, base^2, ...; kept for blocks of usual size, made anew for longer texts."""
     table = _powers.get(base)
     if table is None or len(table) < n:
         table = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
         table[0] = 1
-        table = _powers[base] = np.multiply.accumulate(table)
+        table = np.multiply.accumulate(table)
+        if n <= 2 * BLOCK_BYTES:
+            _powers[base] = table
     return table[:n]
 
 
@@ -92,9 +122,10 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix64((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(values) + 1)[starts])
 
 
-def byte_codes(data: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """The random 64-bit code of each byte, the input of ``span_hashes`` for texts."""
-    return (_CODES[LOWER] if fold_case else _CODES)[data]
+def byte_codes(data: np.ndarray, fold_case: bool = False, other: bool = False) -> np.ndarray:
+    """The random 64-bit code of each byte, the input of ``span_hashes`` for texts; ``other`` codes give a second hash."""
+    codes = _OTHER_CODES if other else _CODES
+    return (codes[LOWER] if fold_case else codes)[data]
 
 
 @dataclass

@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.config import ship_code
-from basketlens.llm.blocks import Words, owners, span_hashes, text_blocks, windows, words
+from basketlens.llm.blocks import Words, frugal, owners, prepare_workers, span_hashes, text_blocks, windows, words
 
 # Digits, letters and all bytes of non-ASCII characters.
 WORD_BYTES = np.zeros(256, bool)
@@ -154,7 +153,7 @@ def _shingle_counts(docs: DataFrame, keys: Keys, lengths: set[int]) -> np.ndarra
         seen = np.flatnonzero(total)
         yield pa.record_batch({"number": seen, "n": total[seen]})
 
-    rows = docs.select("text").mapInArrow(count, "number bigint, n bigint").groupBy("number").agg(F.sum("n").alias("n"))
+    rows = docs.select("text").mapInArrow(frugal(count), "number bigint, n bigint").groupBy("number").agg(F.sum("n").alias("n"))
     counts = np.zeros(len(keys.keys), np.int64)
     for number, n in rows.collect():  # at most one row per shingle of the index
         counts[number] = n
@@ -195,7 +194,7 @@ def _search(docs: DataFrame, items: list[tuple], window: int) -> DataFrame:
                     found.bounds[:-1].tolist(), found.bounds[1:].tolist(), touched.tolist())], pa.binary()),
                 "items": pa.array([sorted(x) for x in listed], pa.list_(pa.string()))})
 
-    return docs.mapInArrow(search, "doc_id bigint, version bigint, n_words bigint, n_hit bigint, hits binary, "
+    return docs.mapInArrow(frugal(search), "doc_id bigint, version bigint, n_words bigint, n_hit bigint, hits binary, "
                                    "items array<string>")
 
 
@@ -222,7 +221,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, m
     ``max_index_words`` words is searched in parts of about that size, one
     pass over the documents each, and the parts' hits are united by document.
     """
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"), F.col("text").cast("string"))
     benchmark = benchmark.select("item_id", F.col("text").cast("string")).distinct()
     size = benchmark.agg(F.sum(F.size(F.split("text", "[^0-9A-Za-z\\x{80}-\\x{10FFFF}]+")))).first()[0] or 0

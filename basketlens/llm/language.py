@@ -23,8 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.config import ship_code
-from basketlens.llm.blocks import LOWER, TextBlock, Words, text_blocks, words
+from basketlens.llm.blocks import LOWER, TextBlock, Words, frugal, prepare_workers, text_blocks, words
 
 FEATURES = 1 << 17
 SEQUENCE = 64                 # words of a training sequence
@@ -203,7 +202,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame, per_language: int =
     is given, a text with letters gets ``und`` and no score (null).
     """
     spark = docs.sparkSession
-    ship_code(spark)
+    prepare_workers(spark)
     sample = training_sample(labelled.select("doc_id", "text", "lang"), per_language, usual_chars)
     shared = spark.sparkContext.broadcast(train([t for t, _ in sample], [x for _, x in sample]))
     schema = docs.drop("lang_pred", "score").schema.add("lang_pred", "string").add("score", "double")
@@ -215,7 +214,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame, per_language: int =
                                               pa.array(score, from_pandas=True)],
                                              names=[*block.rows.schema.names, "lang_pred", "score"])
 
-    return docs.drop("lang_pred", "score").mapInArrow(label, schema)
+    return docs.drop("lang_pred", "score").mapInArrow(frugal(label), schema)
 
 
 def is_held_out(doc_id: Column, parts: int, held: int) -> Column:

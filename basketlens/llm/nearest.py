@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.config import ship_code, write_scratch
+from basketlens.config import write_scratch
+from basketlens.llm.blocks import frugal, prepare_workers
 
 SEGMENTS = (4, 16)
 CHUNK_BYTES = 32 << 20
@@ -130,12 +131,12 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     counts once.  Empty tables give no rows.
     """
     spark = vectors.sparkSession
-    ship_code(spark)
+    prepare_workers(spark)
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         plain = rows.select(F.col("vec_id").cast("bigint").alias("id"),
                             F.col("embedding").cast("array<double>").alias("vector")).filter("id is not null")
-        return write_scratch(plain.mapInArrow(_pack, _PACKED), spark, name)
+        return write_scratch(plain.mapInArrow(frugal(_pack), _PACKED), spark, name)
 
     stored, asked = packed(vectors, "search-vectors"), packed(queries, "search-queries")
     size = stored.agg(F.sum(F.length("data"))).first()[0] or 0
@@ -144,7 +145,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     passed = asked.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(int(chunks - 1)))))
     met = (dealt.withColumn("asks", F.lit(False)).unionByName(passed.withColumn("asks", F.lit(True)))
            .repartition(chunks, "chunk").sortWithinPartitions("chunk", "asks"))
-    found = met.mapInArrow(_search(k), "query_id bigint, vec_id bigint, score double").distinct()
+    found = met.mapInArrow(frugal(_search(k)), "query_id bigint, vec_id bigint, score double").distinct()
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.config import ship_code
-from basketlens.llm.blocks import text_blocks
+from basketlens.llm.blocks import frugal, prepare_workers, text_blocks
 from basketlens.llm.tokens import share_tokenizer, token_table
 
 SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
@@ -51,7 +50,7 @@ def pack_documents(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", tokeni
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
     spark = docs.sparkSession
-    ship_code(spark)
+    prepare_workers(spark)
     shared = share_tokenizer(spark, tokenizer_dir, tokenizer)
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +66,7 @@ def pack_documents(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", tokeni
                 "ids": pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(ids)]),
                 "doc_tokens": lengths[doc]})
 
-    return (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(pieces, SCHEMA)
+    return (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(frugal(pieces), SCHEMA)
             .withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("bigint")))
 
 

@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.config import ship_code, write_scratch
+from basketlens.config import write_scratch
 from basketlens.functions.ordering import with_global_position
+from basketlens.llm.blocks import frugal, prepare_workers
 
 SHARD = 4096
 PIECE_IDS = 50_000
@@ -195,14 +196,14 @@ def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None)
     the SHA-256 digest of the comma-joined ids of conversations that end here.
     """
     spark = turns.sparkSession
-    ship_code(spark)
+    prepare_workers(spark)
     named = turn_lists(turns, conversations).withColumn("list", F.unhex(F.sha2(F.array_join("turns", ","), 256)))
     named = write_scratch(named, spark, "turn-lists")
     order = ["list", "conv_id"]
     pieces = (named.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
-              .mapInArrow(_joined_ids, "list binary, first_id bigint, ids string"))
+              .mapInArrow(frugal(_joined_ids), "list binary, first_id bigint, ids string"))
     ends = (pieces.repartition("list").sortWithinPartitions("list", "first_id")
-            .mapInArrow(_digests, "list binary, ends_sha256 string"))
+            .mapInArrow(frugal(_digests), "list binary, ends_sha256 string"))
     distinct = named.groupBy("list").agg(F.count("*").alias("n_convs"), F.min("conv_id").alias("conv_id"),
                                          F.any_value("turns").alias("turns"), F.any_value("sizes").alias("sizes"))
     placed = with_global_position(distinct.join(ends, "list").drop("list"), [F.col("turns")])

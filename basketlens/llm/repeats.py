@@ -13,8 +13,8 @@ strings with one anchor.
    bytes are shuffled; each task builds suffix arrays over them, and
    neighbouring suffixes with 100 bytes in common are repeats of the earliest.
    An anchor in a phrase that many texts share has more bytes than a suffix
-   array should hold.  Its strings are shuffled one by one, as 64-bit hashes and
-   positions, so they spread over all tasks.
+   array should hold.  Its strings are shuffled one by one, as positions and two
+   independent 64-bit hashes, so they spread over all tasks.
 3. The repeated strings' byte ranges are united by document and cut out.
 """
 
@@ -30,9 +30,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketlens.config import ship_code, write_scratch
-from basketlens.llm.blocks import byte_codes, mix64, owners, span_hashes, text_blocks
-from basketlens.llm.numbering import number_documents
+from basketlens.config import write_scratch
+from basketlens.llm.blocks import byte_codes, frugal, mix64, owners, prepare_workers, span_hashes, text_blocks
+from basketlens.llm.numbering import brought_back, number_documents, set_aside
 from basketlens.llm.suffixes import same_prefix, suffix_array
 
 LENGTH, ANCHOR = 100, 32
@@ -116,7 +116,7 @@ def _contested_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         ends = begin + count + LENGTH - 1
         yield pa.record_batch({
             "key": items.field("anchor").to_numpy()[few], "_row": rows[text[few]], "start": start[few],
-            "count": np.zeros(len(few), np.int32),
+            "count": np.zeros(len(few), np.int32), "other": np.zeros(len(few), np.int64),
             "bytes": pa.array([raw[a:b] for a, b in zip(begin[few].tolist(), ends[few].tolist())], pa.binary())})
         if not common.any():
             continue
@@ -125,10 +125,10 @@ def _contested_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         at = begin[common][of] + np.arange(bounds[-1]) - bounds[of]
         text = text[common][of]
         row, start = rows[text], at - block.offsets[text]
-        key = span_hashes(byte_codes(block.data), at, at + LENGTH)
-        order = np.lexsort((start, row, key))
+        key, other = (span_hashes(byte_codes(block.data, other=x), at, at + LENGTH) for x in (False, True))
+        order = np.lexsort((start, row, other, key))
         repeat = np.zeros(len(order), bool)
-        repeat[order[1:]] = key[order[1:]] == key[order[:-1]]
+        repeat[order[1:]] = (key[order[1:]] == key[order[:-1]]) & (other[order[1:]] == other[order[:-1]])
         single, known = np.flatnonzero(~repeat), np.flatnonzero(repeat)
         new = np.flatnonzero(np.append(True, np.diff(at[known]) != 1)[:len(known)])
         length, known = np.diff(np.append(new, len(known))), known[new]
@@ -136,7 +136,7 @@ def _contested_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({
             "key": np.concatenate([key[single], _own_key(row[known], start[known])]).view(np.int64),
             "_row": row[chosen], "start": start[chosen].astype(np.int32),
-            "count": np.concatenate([np.ones(len(single)), -length]).astype(np.int32),
+            "count": np.concatenate([np.ones(len(single)), -length]).astype(np.int32), "other": other[chosen].view(np.int64),
             "bytes": pa.nulls(len(chosen), pa.binary())})
 
 
@@ -174,18 +174,18 @@ def _joined(held: list[pa.RecordBatch]) -> pa.RecordBatch:
 def _sorted_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats among incoming rows, which are sorted by key and position.
 
-    A single string is a repeat if the one before has its key.  Stretches are
+    A single string is a repeat if the one before has both its hashes.  Stretches are
     joined up to SORTED_BYTES, whole keys at a time, and each join is searched.
     """
     held: list[pa.RecordBatch] = []
-    before = None
+    before = None, None
     for batch in batches:
         count = batch.column("count").to_numpy()
         strings = batch.filter(pa.array(count != 0))
         if strings.num_rows:
-            key, count = strings.column("key").to_numpy(), count[count != 0]
-            again = np.append(key[0] == before, key[1:] == key[:-1]) | (count < 0)
-            before = key[-1]
+            key, other, count = strings.column("key").to_numpy(), strings.column("other").to_numpy(), count[count != 0]
+            again = np.append((key[0], other[0]) == before, (key[1:] == key[:-1]) & (other[1:] == other[:-1])) | (count < 0)
+            before = key[-1], other[-1]
             start = strings.column("start").to_numpy()[again]
             yield pa.record_batch({"_row": strings.column("_row").to_numpy()[again], "from": start,
                                    "to": start + np.abs(count[again]) + np.int32(LENGTH - 1)})
@@ -214,7 +214,7 @@ def _sorted_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def repeated_ranges(docs: DataFrame, common_bytes: int = COMMON_BYTES) -> DataFrame:
     """row, from and to: byte ranges covered by strings that start earlier.  ``docs`` has row (unique) and text."""
     rows = docs.select("_row", "text").mapInArrow(
-        _stretch_rows, "anchor bigint, content bigint, _row bigint, start int, count int, loops boolean")
+        frugal(_stretch_rows), "anchor bigint, content bigint, _row bigint, start int, count int, loops boolean")
     by_anchor = Window.partitionBy("anchor")
     rank = F.rank().over(by_anchor.orderBy("content", "_row", "start"))
     same = F.rank().over(by_anchor.orderBy("content"))
@@ -231,23 +231,25 @@ def repeated_ranges(docs: DataFrame, common_bytes: int = COMMON_BYTES) -> DataFr
     contested = marked.filter("not repeat").groupBy("_row").agg(
         F.sort_array(F.collect_list(F.struct("start", "count", "anchor", "common"))).alias("stretches"))
     parts = (docs.select("_row", "text").join(contested, "_row")
-             .mapInArrow(_contested_parts, "key bigint, _row bigint, start int, count int, bytes binary")
-             .repartition("key").sortWithinPartitions("key", "_row", "start")
-             .mapInArrow(_sorted_groups, "_row bigint, from int, to int"))
+             .mapInArrow(frugal(_contested_parts), "key bigint, _row bigint, start int, count int, other bigint, "
+                                                  "bytes binary")
+             .repartition("key").sortWithinPartitions("key", "other", "_row", "start")
+             .mapInArrow(frugal(_sorted_groups), "_row bigint, from int, to int"))
     return whole.unionByName(parts)
 
 
 def remove_repeats(docs: DataFrame, common_bytes: int = COMMON_BYTES) -> DataFrame:
     """``docs`` with kept (binary), n_bytes, n_removed and n_spans.
 
-    ``docs`` needs doc_id and text and keeps its columns.  Texts are compared
+    ``docs`` needs doc_id and text and keeps its columns, but for those named like the new ones.  Texts are compared
     as UTF-8 bytes; a null text is empty.  Of equal strings the one in the
     smallest doc_id stays, or the first within a document; rows with the same
     doc_id are ordered by text.  ``kept`` can end or begin within a character.
     ``common_bytes`` bounds a task's memory, never what is found.
     """
-    ship_code(docs.sparkSession)
-    docs = number_documents(docs.drop("kept", "n_bytes", "n_removed", "n_spans"))
+    prepare_workers(docs.sparkSession)
+    columns = docs.columns
+    docs = number_documents(set_aside(docs))
     ranges = repeated_ranges(docs, common_bytes).groupBy("_row").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
     added = "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     schema = StructType([*docs.schema.fields, *StructType.fromDDL(added).fields])
@@ -273,7 +275,8 @@ def remove_repeats(docs: DataFrame, common_bytes: int = COMMON_BYTES) -> DataFra
                 [*rows.columns, pa.array(size), pa.array(removed), pa.array(spans), kept],
                 names=[*rows.schema.names, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(ranges, "_row", "left").select(*docs.columns, "ranges").mapInArrow(cut, schema).drop("_row")
+    found = docs.join(ranges, "_row", "left").select(*docs.columns, "ranges").mapInArrow(frugal(cut), schema)
+    return brought_back(found, columns, ["n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def as_text(kept: Column) -> Column:

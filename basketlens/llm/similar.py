@@ -26,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.config import ship_code, write_scratch
-from basketlens.llm.blocks import TextBlock, mix64, owners, span_hashes, text_blocks, windows, words
-from basketlens.llm.numbering import number_documents
+from basketlens.config import write_scratch
+from basketlens.llm.blocks import (TextBlock, frugal, mix64, owners, prepare_workers, span_hashes, text_blocks, windows,
+                                   words)
+from basketlens.llm.numbering import brought_back, number_documents, set_aside
 from basketlens.operators.density import connected_components
 
 # Words are runs without white space.
@@ -87,7 +88,7 @@ def frequent_cells(docs: DataFrame, size: int) -> np.ndarray:
         heavy = np.flatnonzero(total > 8 + 4 * total.mean())
         yield pa.record_batch({"cell": heavy, "n": total[heavy]})
 
-    found = docs.select("text").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+    found = docs.select("text").mapInArrow(frugal(count), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
     out = np.zeros(CELLS, np.uint8)
     for cell, n in found.collect():     # at most CELLS rows
         out[cell] = int(n).bit_length()
@@ -144,7 +145,7 @@ def _links(pairs: DataFrame, facts: DataFrame, texts: DataFrame, frequent, size:
 
     ends = pairs.select(F.col("a").alias("_row")).union(pairs.select("b"))
     sets = write_scratch(select_rows(texts, ends).mapInArrow(
-        signature, "_row bigint, prefixes array<array<bigint>>, shingles binary"), spark, "shingle-sets")
+        frugal(signature), "_row bigint, prefixes array<array<bigint>>, shingles binary"), spark, "shingle-sets")
     prefix = sets.select(F.col("_row").alias("a"), F.col("prefixes").alias("pa"))
     shared = [F.arrays_overlap(F.col("pa")[k], F.col("pb")[k]) for k in range(len(ORDERS) - 1)]
     pairs = pairs.join(prefix, "a").join(prefix.toDF("b", "pb"), "b")
@@ -162,7 +163,7 @@ def _links(pairs: DataFrame, facts: DataFrame, texts: DataFrame, frequent, size:
 
     whole = sets.select(F.col("_row").alias("a"), F.col("shingles").alias("sa"))
     compared = (pairs.select("a", "b").join(whole, "a").join(whole.toDF("b", "sb"), "b")
-                .select("a", "b", "sa", "sb").mapInArrow(compare, "a bigint, b bigint"))
+                .select("a", "b", "sa", "sb").mapInArrow(frugal(compare), "a bigint, b bigint"))
     return compared.unionByName(equal)
 
 
@@ -208,7 +209,7 @@ def meetings(placed: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with n_shingles, component_id and is_first.
+    """``docs`` with n_shingles, component_id and is_first, which replace columns of these names.
 
     component_id is the smallest doc_id that links lead to, itself included;
     is_first marks the one document of each component that it names.
@@ -220,8 +221,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     64-bit hashes of their shingles.
     """
     spark = docs.sparkSession
-    ship_code(spark)
-    docs = number_documents(docs.drop("n_shingles", "component_id", "is_first"))
+    prepare_workers(spark)
+    columns = docs.columns
+    docs = number_documents(set_aside(docs))
     texts = docs.select("_row", "text")
     frequent = spark.sparkContext.broadcast(frequent_cells(texts, size))
 
@@ -258,7 +260,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                 "facts": pa.concat_arrays([pa.nulls(len(at), known.type), known])})
 
     by_token = Window.partitionBy("token")
-    rows = texts.mapInArrow(tokens, "token bigint, _row bigint, place int, facts struct<n bigint, twin bigint, digest bigint, "
+    rows = texts.mapInArrow(frugal(tokens), "token bigint, _row bigint, place int, facts struct<n bigint, twin bigint, digest bigint, "
                                     "parity array<bigint>, wide array<bigint>>")
     found = rows.withColumns({"hub": F.min(F.when(F.col("facts").isNull(), F.col("_row"))).over(by_token),
                               "members": F.count_if(F.col("facts").isNull()).over(by_token)})
@@ -291,7 +293,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         "component", F.coalesce("component", "_row"))
     names = docs.select(F.col("_row").alias("component"), F.col("doc_id").alias("component_id"))
     placed = placed.join(names, "component").withColumn("is_first", F.col("_row") == F.col("component")).drop("component")
-    return docs.join(placed, "_row").drop("_row")
+    return brought_back(docs.join(placed, "_row"), columns, ["n_shingles", "component_id", "is_first"])
 
 
 def _components(links: DataFrame) -> DataFrame:
