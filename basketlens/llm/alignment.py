@@ -35,7 +35,7 @@ BLOCK_BYTES = 2 << 20
 MAX_PIECES = 400_000
 
 _PAIRS = "array<struct<a: int, b: int, n: bigint>>"
-_BLOCKS = (f"block bigint, docs binary, pieces binary, width int, links binary, n_links binary, pairs {_PAIRS}, "
+_BLOCKS = (f"block bigint, docs binary, pieces binary, n_links binary, links binary, fast binary, pairs {_PAIRS}, "
            f"same {_PAIRS}")
 _FIGURES = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -120,7 +120,7 @@ def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 
 def _sums(values: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Sum of the first n[0] values, of the next n[1], and so on."""
-    return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], np.cumsum(n)])])
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], np.cumsum(n, dtype=np.int64)])])
 
 
 def _gives_back(ids: np.ndarray, n: np.ndarray, vocabulary: tuple[np.ndarray, np.ndarray], raw: np.ndarray,
@@ -268,30 +268,38 @@ def _aligner(shared):
                 digests.append(digest.hexdigest() if docs[k, 0] else "")
             kept = codes[~lost[doc]]
             times = np.bincount(kept, minlength=len(keys))
-            n_links = known.figures[at, 3].astype(np.int64)
-            links = known.links[spread(table.first[at], n_links)]
-            often = np.repeat(times, n_links)
-            np.add.at(same, ~links[links < 0] >> 32, often[links < 0])
-            pairs, where = np.unique(links[links >= 0], return_inverse=True)
-            count = np.bincount(where, often[links >= 0], len(pairs)).astype(np.int64)
-            width = np.min_scalar_type(max(len(keys) - 1, 0)).itemsize
+            n_links = known.figures[at, 3].astype(np.int64) * (times > 0)
+            distinct, where = np.unique(known.links[spread(table.first[at], n_links)], return_inverse=True)
+            count = np.bincount(where, np.repeat(times, n_links), len(distinct)).astype(np.int64)
+            fast = distinct < 0
+            np.add.at(same, ~distinct[fast] >> 32, count[fast])
             out = pa.table({"doc_id": plain.rows.column("doc_id"), **{f: docs[:, c] for c, f in enumerate(_FIGURES)},
                             "groups_sha256": digests, "pieces": np.where(lost, 0, n)})
             yield pa.record_batch({
-                "block": [number], "docs": [_to_bytes(out)], "pieces": [kept.astype(f"u{width}").tobytes()],
-                "width": pa.array([width], pa.int32()), "links": [links.tobytes()],
-                "n_links": [n_links.tobytes()], "pairs": _pairs(pairs[count > 0], count[count > 0]),
-                "same": _pairs(pairs[:0], count[:0])})
+                "block": [number], "docs": [_to_bytes(out)], "pieces": [packed(kept)], "n_links": [packed(n_links)],
+                "links": [packed(where)], "fast": [(~distinct[fast]).tobytes()],
+                "pairs": _pairs(distinct[~fast], count[~fast]), "same": _pairs(distinct[:0], count[:0])})
         ids = np.flatnonzero(same)
         nothing = pa.nulls(1, pa.binary())
         yield pa.record_batch({
-            "block": pa.nulls(1, pa.int64()), "docs": nothing, "pieces": nothing, "width": pa.nulls(1, pa.int32()),
-            "links": nothing, "n_links": nothing, "pairs": _pairs(ids[:0], ids[:0]),
+            "block": pa.nulls(1, pa.int64()), **dict.fromkeys(("docs", "pieces", "n_links", "links", "fast"), nothing),
+            "pairs": _pairs(ids[:0], ids[:0]),
             "same": _pairs(ids << 32 | table.vocabularies.same[ids], same[ids])})
 
     return run
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 on in as few bytes each as the largest needs, after a byte that says how many."""
+    width = np.min_scalar_type(int(numbers.max(initial=0))).itemsize
+    return bytes([width]) + numbers.astype(f"u{width}").tobytes()
+
+
+def unpacked(data: bytes | pa.Buffer) -> np.ndarray:
+    width = np.frombuffer(data, np.uint8, 1)[0]
+    return np.frombuffer(data, f"u{width}", offset=1)
+
+
 def _to_bytes(table: pa.Table) -> bytes:
     out = pa.BufferOutputStream()
     with pa.ipc.new_stream(out, table.schema) as writer:
@@ -305,26 +313,24 @@ def _finisher(shared):
         for batch in batches:
             for row in range(batch.num_rows):
                 value = {c: batch.column(c)[row] for c in batch.schema.names}
-                told = value["told"].values
-                links = np.frombuffer(value["links"].as_buffer(), np.int64)
-                exact, total = links < 0, np.zeros(len(links), np.int64)
-                total[exact] = same[~links[exact] >> 32]
-                if told is not None and len(told):
-                    a, b, n = (told.field(c).to_numpy().astype(np.int64) for c in ("a", "b", "n"))
-                    order = np.argsort(a << 32 | b)
-                    at = np.searchsorted((a << 32 | b)[order], links[~exact])
-                    total[~exact] = n[order][np.minimum(at, len(n) - 1)]
-                top = total == best[np.where(exact, ~links, links) & 0xFFFFFFFF]
-                n_links = np.frombuffer(value["n_links"].as_buffer(), np.int64)
-                pieces = np.frombuffer(value["pieces"].as_buffer(), f"u{value['width'].as_py()}")
+                told, fast = value["told"].values, np.frombuffer(value["fast"].as_buffer(), np.int64)
+                total, b = [same[fast >> 32]], [fast & 0xFFFFFFFF]
+                if told is not None:    # in the order in which the block numbered its pairs
+                    ids = [told.field(c).to_numpy().astype(np.int64) for c in ("a", "b")]
+                    order = np.lexsort(ids[::-1])
+                    total.append(told.field("n").to_numpy()[order])
+                    b.append(ids[1][order])
+                total, b = np.concatenate(total), np.concatenate(b)
+                links, n_links, pieces = (unpacked(value[c].as_buffer()) for c in ("links", "n_links", "pieces"))
+                top = total == best[b]
                 docs = pa.ipc.open_stream(value["docs"].as_buffer()).read_all()
                 n_pieces = docs["pieces"].to_numpy()
 
                 def by_doc(x):
                     return _sums(_sums(x, n_links)[pieces], n_pieces).astype(np.int64)
 
-                out = docs.drop_columns("pieces").append_column("n_best", pa.array(by_doc(top)))
-                yield from out.append_column("count_sum", pa.array(by_doc(total))).combine_chunks().to_batches()
+                out = docs.drop_columns("pieces").append_column("n_best", pa.array(by_doc(top[links])))
+                yield from out.append_column("count_sum", pa.array(by_doc(total[links]))).combine_chunks().to_batches()
 
     return run
 
