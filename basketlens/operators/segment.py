@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from basketlens.config import ship_code
 from basketlens.functions.ordering import with_global_position
+from basketlens.operators.kmeans import best_of_starts
 
 
 def numeric_features(matrix: DataFrame) -> list[str]:
@@ -89,17 +90,23 @@ class SegmentModel:
         self.saved_at = saved_at
 
     @classmethod
-    def fit(cls, matrix: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 300) -> "SegmentModel":
-        features = numeric_features(matrix)
+    def fit(cls, matrix: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 300, starts: int = 10,
+            features: list[str] | None = None, name: str = "customer_segments") -> "SegmentModel":
+        """Fit the scaler, and k-means as the best of ``starts`` runs by total squared distance."""
+        features = features or numeric_features(matrix)
         means, sds = fit_scaler(matrix, features)
         pts = matrix.select("customer_id", scaled_vector(features, means, sds).alias("features"))
-        km = fit_kmeans(pts, k, seed, max_iter)
-        return cls(features, means, sds, centres_of(km), k, seed)
+        centres, _ = best_of_starts(pts, k, starts, seed, max_iter)
+        return cls(features, means, sds, centres.tolist(), k, seed, name=name)
 
     def transform(self, matrix: DataFrame) -> DataFrame:
         """Label rows with the stored scaler and centres (nothing is re-estimated)."""
-        pts = matrix.select("customer_id", scaled_vector(self.features, self.means, self.sds).alias("features"))
-        return pts.select("customer_id", nearest_centre(self.centres).cast("int").alias("cluster"))
+        return self.label(matrix, ["customer_id"])
+
+    def label(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """The key columns of ``rows`` with the cluster of each row."""
+        pts = rows.select(*keys, scaled_vector(self.features, self.means, self.sds).alias("features"))
+        return pts.select(*keys, nearest_centre(self.centres).cast("int").alias("cluster"))
 
     def metadata(self) -> dict:
         return {"name": self.name, "k": self.k, "seed": self.seed, "features": self.features,

@@ -8,10 +8,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.config import run_path, state_path, work_path
+from basketlens.config import run_path, state_path, work_path, write_table
 from basketlens.operators.purchases import current_purchases
 from basketlens.sources import files as fs
 from basketlens.sources import mapping as mp
+from basketlens.sources import registry as rg
+from basketlens.sources import schemas as sc
 from basketlens.sources import stage as st
 from basketlens.sources.tables import RawTables, read_raw, read_stored
 
@@ -104,3 +106,40 @@ def audit_event_append(spark: SparkSession, data_dir: str, log_dir: str | None =
     parsed = spark.read.text(batch).select(F.from_json("value", "event string, `table` string, `rows` bigint").alias("j"))
     return parsed.select("j.event", "j.table", "j.rows")
 
+
+
+def consolidate_registry_sources(spark: SparkSession, registry: str, variables: dict | None = None) -> DataFrame:
+    """Write one table per target of the registry file and what was found about them; return figures per source and field."""
+    found = rg.consolidate(spark, registry, variables)
+    for target, table in found.tables.items():
+        write_table(table, spark, f"consolidated_{target}")
+    write_table(found.findings, spark, "consolidated_findings")
+    return found.fields
+
+
+def partner_schema(columns: list[str]) -> sc.TableSpec:
+    """The agreed schema of the partner's sales, with two columns that the partner is yet to deliver."""
+    required = {"txn_ref", "cust_no", "total_amount", "purchase_date", "store_ref"}
+    specs = [sc.ColumnSpec(c, PARTNER_USER_SCHEMA.get(c, "string"), c in required, c == "txn_ref", mp.PARTNER_COLUMN_MAP.get(c, ""))
+             for c in [*columns, "store_ref", "coupon_note"]]
+    return sc.TableSpec("partner_sales", "transactions", specs, "Ventes partenaires – été")
+
+
+def schema_registry_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the partner's schema as YAML and JSON, then validate and cast the partner's rows with what is loaded back.
+
+    The cast rows and a source registry with an entry for them are written too.
+    """
+    partner = RawTables(spark, data_dir).partner_feed
+    spec, loaded = partner_schema(partner.columns), []
+    for ending in ("json", "yaml"):
+        path = state_path(spark, data_dir, "schemas", f"partner_sales.{ending}")
+        sc.save_tables(spark, [spec], path)
+        loaded += sc.load_tables(spark, path)
+    if loaded != [spec, spec]:
+        raise ValueError("a stored schema differs from the saved one")
+    rows, report = sc.validate_table(partner, loaded[-1])
+    stored = state_path(spark, data_dir, "uploads", "partner_sales")
+    write_table(rows, spark, "partner_sales", path=stored)
+    sc.write_document(spark, {"sources": sc.registry_entry(loaded[-1], stored)}, state_path(spark, data_dir, "schemas", "sources.yaml"))
+    return report

@@ -12,10 +12,18 @@ WRITING = re.compile(r"(?:^|[()])\s*(?:insert|update|delete|merge|drop|alter|cre
                      r"exec|execute|copy|attach|detach|vacuum|set)\b(?!\s*\()|\binto\b", re.I)
 
 
+# Comments and quoted text, whichever begins first.
+ASIDE = re.compile(r"--[^\n]*|/\*.*?\*/|'(?:[^']|'')*'|\"(?:[^\"]|\"\")*\"|`[^`]*`", re.S)
+# Signs that some databases read as quotes or comments and others don't, so what they hide is not known here.
+UNCLEAR = re.compile(r"/\*!|\\['\"]|\$\w*\$")
+
+
 def _strip_sql(text: str) -> str:
-    text = re.sub(r"--[^\n]*", " ", text)
-    text = re.sub(r"/\*.*?\*/", " ", text, flags=re.S)
-    return re.sub(r"'(?:[^']|'')*'", "''", text).strip()
+    """The statement without comments and with empty quotes; refuses text whose quotes can be read in two ways."""
+    body = ASIDE.sub(lambda m: " " if m[0][0] in "-/" else "''", text)
+    if UNCLEAR.search(text) or re.search(r"/\*|[#'\"`]", body.replace("''", "")):
+        raise ValueError("quotes or comments of the query are not clear")
+    return body.strip()
 
 
 def check_read_only(query: str) -> str:

@@ -53,11 +53,12 @@ def _latest_snapshot(spark: SparkSession, target_dir: str, before_batch: int | N
     return int(upto), spark.read.parquet(os.path.join(target_dir, "snapshots", f"upto={upto}"))
 
 
-def current_table(spark: SparkSession, target_dir: str, before_batch: int | None = None) -> DataFrame | None:
-    """Current purchases: the latest snapshot plus the change folders written after it,
+def current_table(spark: SparkSession, target_dir: str, before_batch: int | None = None,
+                  name: str = "purchases") -> DataFrame | None:
+    """The latest snapshot plus the change folders ``name`` written after it,
     reduced to the latest version per transaction."""
     upto, snap = _latest_snapshot(spark, target_dir, before_batch)
-    ch = _changes(spark, os.path.join(target_dir, "purchases"), before_batch)
+    ch = _changes(spark, os.path.join(target_dir, name), before_batch)
     if ch is not None:
         ch = ch.filter(F.col("batch_id") > upto)
     if snap is not None:
@@ -68,6 +69,13 @@ def current_table(spark: SparkSession, target_dir: str, before_batch: int | None
     return latest_per_key(ch, "transaction_id", "ingested_at", ["batch_id"]).drop("batch_id")
 
 
+def write_snapshot(spark: SparkSession, target_dir: str, upto: int, name: str = "purchases") -> None:
+    """Write the table as of batch ``upto``, from which later readers start."""
+    snap = current_table(spark, target_dir, before_batch=upto + 1, name=name)
+    if snap is not None:
+        snap.write.mode("overwrite").parquet(os.path.join(target_dir, "snapshots", f"upto={upto}"))
+
+
 def _latest_view(spark: SparkSession, path: str, key: list[str]) -> DataFrame | None:
     ch = _changes(spark, path)
     if ch is None:
@@ -133,9 +141,7 @@ class PurchaseStream:
         folders; earlier folders stay untouched, so replaying a batch still
         gives the same result.
         """
-        snap = current_table(self.spark, self.target_dir, before_batch=upto + 1)
-        if snap is not None:
-            snap.write.mode("overwrite").parquet(os.path.join(self.target_dir, "snapshots", f"upto={upto}"))
+        write_snapshot(self.spark, self.target_dir, upto)
 
     def current_purchases(self) -> DataFrame | None:
         return current_table(self.spark, self.target_dir)
@@ -154,11 +160,11 @@ def daily_promo_uptake(current: DataFrame) -> DataFrame:
         F.sum("amount").alias("revenue"))
 
 
-def run_purchase_stream(spark: SparkSession, source_dir: str, state: PurchaseStream, checkpoint_dir: str,
+def run_purchase_stream(spark: SparkSession, source_dir: str, state, checkpoint_dir: str,
                         max_files_per_trigger: int = 1) -> StreamingQuery:
     """Process every purchase file that has arrived in ``source_dir``, then stop.
 
-    The checkpoint remembers which files were processed, so the next run
+    ``state`` takes each batch by its ``merge_batch``.  The checkpoint remembers which files were processed, so the next run
     continues with new files only.
     """
     stream = (spark.readStream.schema(raw_schema("purchases"))

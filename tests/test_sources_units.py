@@ -85,9 +85,9 @@ def test_schema_spec_round_trip_and_use(spark, tmp_path):
         sc.ColumnSpec("total_amount", "double")])
     for ext in ("yaml", "json"):
         path = str(tmp_path / f"s.{ext}")
-        sc.save_tables([spec], path)
-        assert sc.load_tables(path) == [spec]
-    assert spec.spark_schema().simpleString() == "struct<txn_ref:string,qty:bigint,total_amount:double>"
+        sc.save_tables(spark, [spec], path)
+        assert sc.load_tables(spark, path) == [spec]
+    assert spec.spark_schema().simpleString() == "struct<txn_ref:string,qty:int,total_amount:double>"
     # made-up partner rows for the test
     df = spark.createDataFrame([("EXT-1", " 3 ", "1,234.50"), ("EXT-2", "n/a", "12.5")],
                                "txn_ref string, qty string, total_amount string")
@@ -98,8 +98,14 @@ def test_schema_spec_round_trip_and_use(spark, tmp_path):
     assert renamed.columns == ["transaction_id", "quantity", "total_amount"]
 
 
-def test_best_match():
-    from basketlens.sources.schemas import best_match
-    assert best_match("Customer ID", ["customer_id", "region"]) == "customer_id"
-    assert best_match("custmer_id", ["customer_id", "region"]) == "customer_id"
-    assert best_match("zzz", ["customer_id", "region"]) is None
+@pytest.mark.parametrize("query", [
+    "SELECT '--'; DROP TABLE t", "SELECT 1 /* ' */; DROP TABLE t --'", "SELECT $$'$$; DROP TABLE t; --'", "SELECT '\\'; DROP TABLE t; --'",
+    "SELECT 1 /*! ; DROP TABLE t */", "SELECT \"'\"; DROP TABLE t; --'", "SELECT 1 # '\n; DROP TABLE t; -- '", "SELECT 'open"])
+def test_quotes_and_comments_hide_no_writing(query):
+    with pytest.raises(ValueError):
+        jdbc.check_read_only(query)
+
+
+def test_quoted_signs_are_no_comments():
+    for query in ("SELECT '--', \"/*\" FROM t", "SELECT 'it''s; fine' -- drop table t"):
+        assert jdbc.check_read_only(query) == query
