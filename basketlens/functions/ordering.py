@@ -49,3 +49,31 @@ def smallest_n(df: DataFrame, n: int, key: Column, tie: list[Column] | None = No
             break
         slack *= 4
     return candidates.orderBy(key, *(tie or [])).limit(n)
+
+
+def exact_quantiles(rows: DataFrame, group: str, value: str, shares: list[float]) -> DataFrame:
+    """``group`` and ``quantiles``: exact quantiles of each group with linear interpolation, nulls left out.
+
+    Equal values are counted first.  The counts lie in ranges of values, whose
+    sums tell which range holds a wanted rank, so no task needs all values of a group.
+    """
+    counts = rows.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("_n"))
+    ranged = checkpoint(counts.repartitionByRange(group, value).withColumn("_part", F.spark_partition_id()))
+    sums = ranged.groupBy("_part", group).agg(F.sum("_n").alias("_sum"))    # one row per range and group
+    all_ranges = Window.partitionBy(group)
+    before = sums.select("_part", group, F.sum("_sum").over(all_ranges).alias("_total"),
+                         (F.sum("_sum").over(all_ranges.orderBy("_part")) - F.col("_sum")).alias("_before"))
+    so_far = F.sum("_n").over(Window.partitionBy("_part", group).orderBy(value))
+    placed = ranged.withColumn("_upto", so_far).join(F.broadcast(before), ["_part", group]).withColumn(
+        "_upto", F.col("_upto") + F.col("_before"))
+
+    def at(rank):
+        """The value at a rank from 0, known to the one row whose copies cover it."""
+        return F.max(F.when((F.col("_upto") > rank) & (F.col("_upto") - F.col("_n") <= rank), F.col(value)))
+
+    ranks = [(F.col("_total") - 1) * F.lit(float(p)) for p in shares]
+    ends = [(at(F.floor(r)).alias(f"_low{i}"), at(F.ceil(r)).alias(f"_high{i}"), F.max(r - F.floor(r)).alias(f"_part{i}"))
+            for i, r in enumerate(ranks)]
+    found = placed.groupBy(group).agg(*[x for end in ends for x in end])
+    return found.select(group, F.array(*[F.col(f"_low{i}") + (F.col(f"_high{i}") - F.col(f"_low{i}")) * F.col(f"_part{i}")
+                                         for i in range(len(shares))]).alias("quantiles"))

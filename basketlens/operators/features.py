@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import norm_text
-from basketlens.functions.ordering import smallest_n
+from basketlens.functions.ordering import with_global_position
 from basketlens.operators.purchases import (
     last_promo_per_product, latest_shoppers, product_categories, promo_product_explode)
 from basketlens.schema import CATEGORIES, CHANNELS, LOYALTY_TIERS
@@ -321,14 +321,19 @@ def feature_matrix_active(current: DataFrame, shoppers: DataFrame, catalogue: Da
         "customer_id", *[F.col(c).cast(types.get(c, "double")) for c in cols])
 
 
-def customer_sample(matrix: DataFrame, n: int = 200000, seed: int = 42) -> DataFrame:
+def customer_sample(matrix: DataFrame, n: int = 200000, seed: int = 42, customers: DataFrame | None = None) -> DataFrame:
     """Reproducible sample of n customers, chosen by a seeded hash of customer_id.
 
+    ``customers`` may name all customers of the matrix, so that the sample is
+    drawn before the features are computed, and they are computed only once.
+
     The order depends on seed and customer_id only, so the sample is the
     same under any partitioning and a sample of n is a prefix of n + 1.
     """
-    key = F.xxhash64(F.lit(seed), F.col("customer_id"))
-    return (smallest_n(matrix, n, key, [F.col("customer_id")])
+    ids = (matrix if customers is None else customers).select("customer_id").distinct()
+    order = [F.xxhash64(F.lit(seed), F.col("customer_id")), F.col("customer_id")]
+    chosen = with_global_position(ids, order).filter(F.col("position") <= n)
+    return (matrix.join(chosen, "customer_id", "left_semi")
             .select("customer_id", "recency_days", "frequency", "monetary", "clv_score",
                     "promo_sensitivity_score"))
 
@@ -336,6 +341,5 @@ def customer_sample(matrix: DataFrame, n: int = 200000, seed: int = 42) -> DataF
 def top_active_customers(current: DataFrame, n: int = 100000) -> DataFrame:
     """The n customers with most current purchases, ranked (ties by id)."""
     counts = _with_customer(current).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_purchases"))
-    top = smallest_n(counts, n, -F.col("n_purchases"), [F.col("customer_id")])
-    w = Window.orderBy(F.col("n_purchases").desc(), F.col("customer_id"))
-    return top.select("customer_id", "n_purchases", F.row_number().over(w).alias("rank"))
+    placed = with_global_position(counts, [F.col("n_purchases").desc(), F.col("customer_id")], "rank")
+    return placed.filter(F.col("rank") <= n).select("customer_id", "n_purchases", F.col("rank").cast("int").alias("rank"))

@@ -2,7 +2,7 @@
 histograms, correlations, value counts and approximate sketches.
 
 Global statistics are computed as aggregations whose partial results merge
-in a bounded buffer (sums, counts, value-count maps of measures, sketches);
+in a bounded buffer (sums, counts, sketches);
 per-value counts go through a distributed ``groupBy``.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.functions.ordering import exact_quantiles
 from basketlens.operators.purchases import product_categories
 
 MEASURES = ["quantity", "unit_price", "amount"]
@@ -22,27 +23,29 @@ def describe_columns(current: DataFrame, numeric=MEASURES, text=CATEGORICALS) ->
     the measures; count, distinct count, top value (smallest on ties) and its
     frequency of the text columns.
 
-    Two passes: one aggregation for every measure and every text count, and
-    one stacked (column, value) count for all text columns, whose per-column
-    pick of the top value is a min over (-count, value).
+    One aggregation serves every measure and every text count.  Quartiles come
+    from counts per range of values, and the top text value of a column is the
+    min over (-count, value) of one stacked count.
     """
     aggs = []
     for i, c in enumerate(numeric):
         aggs += [F.count(c).alias(f"count__{i}"), F.avg(c).alias(f"mean__{i}"),
                  F.stddev_samp(c).alias(f"std__{i}"), F.min(c).cast("double").alias(f"min__{i}"),
-                 F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q__{i}"),
                  F.max(c).cast("double").alias(f"max__{i}")]
     aggs += [F.count(c).alias(f"tcount__{i}") for i, c in enumerate(text)]
     row = current.agg(*aggs)
+    stacked = current.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in numeric])))
+    quartiles = exact_quantiles(stacked, "column", "value", [0.25, 0.5, 0.75])
     num = row.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(f"count__{i}").alias("count"),
                  F.col(f"mean__{i}").alias("mean"),
                  F.when(F.col(f"count__{i}") >= 2, F.col(f"std__{i}")).alias("std"),
-                 F.col(f"min__{i}").alias("min"),
-                 F.col(f"q__{i}")[0].alias("p25"), F.col(f"q__{i}")[1].alias("p50"),
-                 F.col(f"q__{i}")[2].alias("p75"), F.col(f"max__{i}").alias("max"))
+                 F.col(f"min__{i}").alias("min"), F.col(f"max__{i}").alias("max"))
         for i, c in enumerate(numeric)])))
-    num = num.select("*", *[F.lit(None).cast(t).alias(n) for n, t in
+    num = num.join(quartiles, "column", "left").select(
+        "column", "count", "mean", "std", "min", *[F.col("quantiles")[i].alias(q) for i, q in enumerate(("p25", "p50", "p75"))],
+        "max", *[F.lit(None).cast(t).alias(n) for n, t in
                             (("n_unique", "bigint"), ("top", "string"), ("freq", "bigint"))])
     counts = row.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(f"tcount__{i}").alias("count")) for i, c in enumerate(text)])))

@@ -120,7 +120,7 @@ def build_feature_matrix_active(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def customer_sample(spark: SparkSession, data_dir: str, n: int = 200000, seed: int = 42) -> DataFrame:
-    return fx.customer_sample(feature_matrix_all(spark, data_dir), n, seed)
+    return fx.customer_sample(feature_matrix_all(spark, data_dir), n, seed, RawTables(spark, data_dir).shoppers)
 
 
 def top_active_customers(spark: SparkSession, data_dir: str, n: int = 100000) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.config import run_path, state_path, work_path, write_table
+from basketlens.config import run_path, state_path, work_path, write_scratch, write_table
 from basketlens.operators.purchases import current_purchases
 from basketlens.sources import files as fs
 from basketlens.sources import mapping as mp
@@ -82,7 +82,7 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def export_csv_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    cur = current_purchases(RawTables(spark, data_dir).purchases)
+    cur = write_scratch(current_purchases(RawTables(spark, data_dir).purchases), spark, "exported-purchases")
     return fs.export_csv_json(cur, out_dir or work_path(spark, "exports", "current_purchases"))
 
 

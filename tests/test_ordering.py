@@ -25,3 +25,17 @@ def test_smallest_n_is_exact_with_ties(spark):
         got = [(r.k, r.tie) for r in smallest_n(df, n, F.col("k"), [F.col("tie")]).collect()]
         want = sorted((i % 97, i) for i in range(5000))[:n]
         assert sorted(got) == want
+
+
+def test_exact_quantiles_equal_numpy(spark):
+    import numpy as np
+    from basketlens.functions.ordering import exact_quantiles
+    rng = np.random.default_rng(1)
+    # One group of many equal values, one of distinct values, one with a single value and one with nulls only.
+    groups = {"even": rng.integers(0, 4, 999).astype(float), "odd": rng.normal(size=500), "one": np.array([7.0])}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("none", None), ("one", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    shares = [0.0, 0.25, 0.5, 0.9, 1.0]
+    found = {r.g: r["quantiles"] for r in exact_quantiles(df, "g", "v", shares).collect()}
+    assert found.keys() == groups.keys()
+    assert all(np.allclose(found[g], np.quantile(v, shares)) for g, v in groups.items())
