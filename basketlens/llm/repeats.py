@@ -12,9 +12,11 @@ strings with one anchor.
    in part, and a stretch whose anchor returns can repeat itself.  Only their
    bytes are shuffled; each task builds suffix arrays over them, and
    neighbouring suffixes with 100 bytes in common are repeats of the earliest.
-   An anchor in a phrase that many texts share has more bytes than a suffix
-   array should hold.  Its strings are shuffled one by one, as positions and two
-   independent 64-bit hashes, so they spread over all tasks.
+   An anchor in a phrase that many texts share would bring more bytes together
+   than a suffix array should hold.  Its strings are split further, by the
+   smaller hash of their two 99-byte runs: what then meets is at most two
+   strings long and differs in two bytes only, so equal bytes aside, it is a few
+   megabytes in the largest corpus.
 3. The repeated strings' byte ranges are united by document and cut out.
 """
 
@@ -26,16 +28,19 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketlens.config import write_scratch
-from basketlens.llm.blocks import byte_codes, frugal, mix64, owners, prepare_workers, span_hashes, text_blocks
+from basketlens.llm.blocks import (TextBlock, byte_codes, frugal, mix64, owners, prepare_workers, span_hashes,
+                                    text_blocks)
 from basketlens.llm.numbering import brought_back, number_documents, set_aside
 from basketlens.llm.suffixes import same_prefix, suffix_array
 
 LENGTH, ANCHOR = 100, 32
+LONG_ANCHOR = LENGTH - 1   # splits the strings of common anchors
 SORTED_BYTES = 2 << 20     # bytes of stretches per suffix array; one anchor's stretches stay together
 COMMON_BYTES = 4 << 20     # an anchor with more bytes of contested stretches is common
 
@@ -49,29 +54,33 @@ def _sliding(values: np.ndarray, size: int, choose: np.ufunc) -> np.ndarray:
     return choose(values[:len(values) - (size - width)], values[size - width:])
 
 
-def anchored_stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first string, number of strings and ``loops`` of each stretch, over all strings within one text.
+def whole_strings(offsets: np.ndarray) -> np.ndarray:
+    """For every byte whether a string that begins there ends within its text."""
+    size = np.diff(offsets)
+    inside = np.zeros(offsets[-1] + 1, np.int8)
+    inside[offsets[:-1][size >= LENGTH]] = 1
+    inside[offsets[1:][size >= LENGTH] - LENGTH + 1] -= 1
+    return np.cumsum(inside[:-1], dtype=np.int8) > 0
+
+
+def anchored_stretches(data: np.ndarray, wanted: np.ndarray,
+                       anchor: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, first string, number of strings and ``loops`` of each stretch, over all ``wanted`` strings.
 
     Only in a stretch with ``loops``, where the anchor returns, can a string repeat within the stretch.
     """
-    size = np.diff(offsets)
-    whole = offsets[:-1][size >= LENGTH], size[size >= LENGTH] - LENGTH + 1
-    if not len(whole[0]):
+    if not wanted.any():
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
-    at = np.arange(len(data) - ANCHOR + 1)
-    runs, hashes = LENGTH - ANCHOR + 1, span_hashes(byte_codes(data), at, at + ANCHOR)
+    at = np.arange(len(data) - anchor + 1)
+    runs, hashes = LENGTH - anchor + 1, span_hashes(byte_codes(data), at, at + anchor)
     low = _sliding(hashes, runs, np.minimum)
     edge = np.zeros(runs - 1, np.uint64)
     anchors = np.flatnonzero(_sliding(np.concatenate([edge, low, edge]), runs, np.maximum) == hashes)
     again = (hashes[anchors[1:]] == hashes[anchors[:-1]]) & (np.diff(anchors) <= runs)
     returning = np.unique(hashes[anchors[1:][again]])
-    inside = np.zeros(len(data) + 1, np.int8)
-    inside[whole[0]] += 1
-    np.add.at(inside, whole[0] + whole[1], -1)
-    inside = np.cumsum(inside[:len(low)], dtype=np.int8) > 0
+    inside = wanted[:len(low)]
     begins = inside.copy()
     begins[1:] &= (low[1:] != low[:-1]) | ~inside[:-1]
-    begins[whole[0]] = True
     ends = inside.copy()
     ends[:-1] &= begins[1:] | ~inside[1:]
     start = np.flatnonzero(begins)
@@ -85,14 +94,14 @@ def _own_key(row: np.ndarray, start: np.ndarray) -> np.ndarray:
 def _stretch_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each stretch once per block and content; further ones are repeats already and say so."""
     for block in text_blocks(batches):
-        anchor, start, count, loops = anchored_stretches(block.data, block.offsets)
+        anchor, start, count, loops = anchored_stretches(block.data, whole_strings(block.offsets))
         content = span_hashes(byte_codes(block.data), start, start + count + LENGTH - 1)
         text = np.searchsorted(block.offsets, start, "right") - 1
         row = block.rows.column("_row").to_numpy(zero_copy_only=False)[text]
         start = start - block.offsets[text]
         order = np.lexsort((start, row, content))
         repeat = np.zeros(len(order), bool)
-        repeat[order[1:]] = content[order[1:]] == content[order[:-1]]
+        repeat[order[1:]] = (content[order[1:]] == content[order[:-1]]) & (anchor[order[1:]] == anchor[order[:-1]])
         # Known repeats need no partner; a key of their own spreads them over the tasks.
         anchor = np.where(repeat, _own_key(row, start), anchor)
         yield pa.record_batch({"anchor": anchor.view(np.int64), "content": np.where(repeat, 0, content.view(np.int64)),
@@ -100,52 +109,82 @@ def _stretch_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                "count": np.where(repeat, -count, count).astype(np.int32), "loops": loops})
 
 
+def _split_strings(block: TextBlock, begin: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Long anchor, first string and number of strings (one or two) for all strings of common anchors."""
+    wanted = np.zeros(len(block.data) + 1, np.int8)
+    wanted[begin] += 1
+    wanted[begin + count] -= 1
+    anchor, begin, count, loops = anchored_stretches(block.data, np.cumsum(wanted[:-1], dtype=np.int8) > 0, LONG_ANCHOR)
+    # One byte over and over gives one long stretch of equal strings: take them singly.
+    parts = np.where(loops, count, 1)
+    bounds = np.concatenate([[0], np.cumsum(parts)])
+    of = owners(bounds)
+    return anchor[of], begin[of] + np.arange(bounds[-1]) - bounds[of], np.where(loops, 1, count)[of]
+
+
 def _contested_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of contested stretches by anchor, with count 0; those of common anchors as single strings by hash.
+    """The bytes of contested stretches by anchor, those of common anchors by long anchor.
 
-    Of equal strings in a block only the first needs a partner; the others are
-    repeats already, and neighbouring ones make one row with a negative count.
+    Of equal parts of common anchors in a block only the first needs a partner; the others are
+    repeats already, and neighbouring ones make one row without bytes.
     """
     for block in text_blocks(batches):
         lists = block.rows.column("stretches")
         text = owners(np.asarray(lists.offsets) - lists.offsets[0].as_py())
         items, rows = lists.flatten(), block.rows.column("_row").to_numpy()
-        start, count = items.field("start").to_numpy(), items.field("count").to_numpy()
-        begin, common = start + block.offsets[text], items.field("common").to_numpy(zero_copy_only=False)
-        raw, few = block.data.tobytes(), np.flatnonzero(~common)
-        ends = begin + count + LENGTH - 1
-        yield pa.record_batch({
-            "key": items.field("anchor").to_numpy()[few], "_row": rows[text[few]], "start": start[few],
-            "count": np.zeros(len(few), np.int32), "other": np.zeros(len(few), np.int64),
-            "bytes": pa.array([raw[a:b] for a, b in zip(begin[few].tolist(), ends[few].tolist())], pa.binary())})
+        begin, count = items.field("start").to_numpy() + block.offsets[text], items.field("count").to_numpy()
+        common, raw = items.field("common").to_numpy(zero_copy_only=False), block.data.tobytes()
+
+        def parts(key: np.ndarray, begin: np.ndarray, count: np.ndarray, data: pa.Array, loops: bool) -> pa.RecordBatch:
+            text = np.searchsorted(block.offsets, begin, "right") - 1
+            row, start = rows[text], begin - block.offsets[text]
+            return pa.record_batch({
+                "key": _own_key(row, start).view(np.int64) if key is None else key, "_row": row,
+                "start": start.astype(np.int32), "count": count.astype(np.int32),
+                "loops": np.full(len(row), loops), "bytes": data})
+
+        def cut(begin: np.ndarray, count: np.ndarray) -> pa.Array:
+            return pa.array([raw[a:b] for a, b in zip(begin.tolist(), (begin + count + LENGTH - 1).tolist())], pa.binary())
+
+        few = begin[~common], count[~common]
+        yield parts(items.field("anchor").to_numpy()[~common], *few, cut(*few), True)
         if not common.any():
             continue
-        bounds = np.concatenate([[0], np.cumsum(count[common], dtype=np.int64)])
-        of = owners(bounds)
-        at = begin[common][of] + np.arange(bounds[-1]) - bounds[of]
-        text = text[common][of]
-        row, start = rows[text], at - block.offsets[text]
-        key, other = (span_hashes(byte_codes(block.data, other=x), at, at + LENGTH) for x in (False, True))
-        order = np.lexsort((start, row, other, key))
-        repeat = np.zeros(len(order), bool)
-        repeat[order[1:]] = (key[order[1:]] == key[order[:-1]]) & (other[order[1:]] == other[order[:-1]])
-        single, known = np.flatnonzero(~repeat), np.flatnonzero(repeat)
-        new = np.flatnonzero(np.append(True, np.diff(at[known]) != 1)[:len(known)])
-        length, known = np.diff(np.append(new, len(known))), known[new]
-        chosen = np.concatenate([single, known])
-        yield pa.record_batch({
-            "key": np.concatenate([key[single], _own_key(row[known], start[known])]).view(np.int64),
-            "_row": row[chosen], "start": start[chosen].astype(np.int32),
-            "count": np.concatenate([np.ones(len(single)), -length]).astype(np.int32), "other": other[chosen].view(np.int64),
-            "bytes": pa.nulls(len(chosen), pa.binary())})
+        key, begin, count = _split_strings(block, begin[common], count[common])
+        content = span_hashes(byte_codes(block.data), begin, begin + count + LENGTH - 1)
+        order = np.lexsort((begin, rows[np.searchsorted(block.offsets, begin, "right") - 1], content, key))
+        key, begin, count = key[order], begin[order], count[order]
+        data = cut(begin, count)
+        repeat = _same_as_before(data)
+        fresh = np.flatnonzero(~repeat)
+        yield parts(key[fresh].view(np.int64), begin[fresh], count[fresh], data.take(pa.array(fresh)), False)
+        order = np.flatnonzero(repeat)[np.argsort(begin[repeat])]
+        begin, end = begin[order], (begin + count)[order]
+        new = np.flatnonzero(np.append(True, begin[1:] != end[:-1])[:len(begin)])
+        last = np.append(new[1:], len(begin))[:len(new)] - 1
+        yield parts(None, begin[new], end[last] - begin[new], pa.nulls(len(new), pa.binary()), False)
+
+
+def _same_as_before(data: pa.Array) -> np.ndarray:
+    """Whether each item has the same bytes as the one before it."""
+    same = pc.fill_null(pc.equal(data.slice(1), data.slice(0, max(len(data) - 1, 0))), False)
+    return np.append(False, same.to_numpy(zero_copy_only=False))[:len(data)]
 
 
 def _repeated_strings(table: pa.RecordBatch) -> pa.RecordBatch:
     """Byte ranges of strings that occur earlier among the given stretches, found in their suffix array.
 
-    Stretches come in ascending order of document and start within a key, so
-    the smallest position in the joined text is the earliest occurrence.
+    Stretches are put in ascending order of document and start within a key, so
+    the smallest position in the joined text is the earliest occurrence.  One
+    that is alone with its key and has no ``loops`` cannot hold a repeat.
     """
+    key, row, start = (table.column(name).to_numpy() for name in ("key", "_row", "start"))
+    order = np.lexsort((start, row, key))
+    joint = np.append(False, key[order[1:]] == key[order[:-1]])
+    joint[:-1] |= joint[1:]
+    table = table.take(pa.array(order[joint | table.column("loops").to_numpy(zero_copy_only=False)[order]]))
+    if not table.num_rows:
+        return pa.record_batch({"_row": row[:0], "from": start[:0], "to": start[:0]})
     _, ends, data = table.column("bytes").buffers()
     cuts = np.frombuffer(ends, np.int64)[table.column("bytes").offset:][:table.num_rows + 1]
     size, n = np.diff(cuts), table.num_rows
@@ -172,27 +211,29 @@ def _joined(held: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def _sorted_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats among incoming rows, which are sorted by key and position.
+    """Repeats among incoming rows, which are sorted by key, bytes and position.
 
-    A single string is a repeat if the one before has both its hashes.  Stretches are
-    joined up to SORTED_BYTES, whole keys at a time, and each join is searched.
+    Rows without bytes are known repeats, and so is a row with the key and bytes of the one before.
+    The others are joined up to SORTED_BYTES, whole keys at a time, and each join is searched.
     """
     held: list[pa.RecordBatch] = []
     before = None, None
     for batch in batches:
-        count = batch.column("count").to_numpy()
-        strings = batch.filter(pa.array(count != 0))
-        if strings.num_rows:
-            key, other, count = strings.column("key").to_numpy(), strings.column("other").to_numpy(), count[count != 0]
-            again = np.append((key[0], other[0]) == before, (key[1:] == key[:-1]) & (other[1:] == other[:-1])) | (count < 0)
-            before = key[-1], other[-1]
-            start = strings.column("start").to_numpy()[again]
-            yield pa.record_batch({"_row": strings.column("_row").to_numpy()[again], "from": start,
-                                   "to": start + np.abs(count[again]) + np.int32(LENGTH - 1)})
-        batch = batch.filter(pa.array(batch.column("count").to_numpy() == 0))
         if not batch.num_rows:
             continue
-        held.append(pa.record_batch({**{name: batch.column(name) for name in ("key", "_row", "start")},
+        key, data = batch.column("key").to_numpy(), batch.column("bytes")
+        repeat = _same_as_before(data)
+        repeat[1:] &= key[1:] == key[:-1]
+        repeat[0] = (key[0], data[0].as_py()) == before
+        before = key[-1], data[-1].as_py()
+        repeat |= data.is_null().to_numpy(zero_copy_only=False)
+        start = batch.column("start").to_numpy()[repeat]
+        yield pa.record_batch({"_row": batch.column("_row").to_numpy()[repeat], "from": start,
+                               "to": start + batch.column("count").to_numpy()[repeat] + np.int32(LENGTH - 1)})
+        batch = batch.filter(pa.array(~repeat))
+        if not batch.num_rows:
+            continue
+        held.append(pa.record_batch({**{name: batch.column(name) for name in ("key", "_row", "start", "loops")},
                                      "bytes": batch.column("bytes").cast(pa.large_binary())}))
         if sum(b.column("bytes").nbytes for b in held) < SORTED_BYTES:
             continue
@@ -231,9 +272,9 @@ def repeated_ranges(docs: DataFrame, common_bytes: int = COMMON_BYTES) -> DataFr
     contested = marked.filter("not repeat").groupBy("_row").agg(
         F.sort_array(F.collect_list(F.struct("start", "count", "anchor", "common"))).alias("stretches"))
     parts = (docs.select("_row", "text").join(contested, "_row")
-             .mapInArrow(frugal(_contested_parts), "key bigint, _row bigint, start int, count int, other bigint, "
+             .mapInArrow(frugal(_contested_parts), "key bigint, _row bigint, start int, count int, loops boolean, "
                                                   "bytes binary")
-             .repartition("key").sortWithinPartitions("key", "other", "_row", "start")
+             .repartition("key").sortWithinPartitions("key", "bytes", "_row", "start")
              .mapInArrow(frugal(_sorted_groups), "_row bigint, from int, to int"))
     return whole.unionByName(parts)
 
