@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 BINS, BIN_BITS = 128, 7
 SHINGLE_WORDS = 5
 PROBES = 8
+RANGE_BYTES = 64 << 20                   # text that one task puts in order
 
 _REST = 63 - BIN_BITS                    # bits of a hash below the bin number
 _EMPTY = (1 << _REST) - 1                # the rest of a bin that no shingle fell into
@@ -95,15 +96,18 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), (equal / BINS - chance) / (1 - chance))
 
 
-def with_next_row(df: DataFrame, key: str, tie: str, columns: list[str]) -> DataFrame:
+def with_next_row(df: DataFrame, key: str, tie: str, columns: list[str], range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Add ``next_<column>``: the value in the row that follows by descending ``key``; the first follows the last.
 
     Rows are sorted in key ranges, one task each.  The first row of every
     range is also placed at the end of the range before it, so the table is
-    shuffled once and no range needs another.  A null key comes last.
+    shuffled once and no range needs another.  A null key comes last.  There are
+    enough ranges and tasks for about ``range_bytes`` of ``tie``, the text, in each.
     """
     order = F.coalesce(F.col(key), F.lit(-(1 << 63))).cast("double")
-    n = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = df.agg(F.sum(F.octet_length(tie))).first()[0] or 0
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // range_bytes)
+    n = 4 * tasks
     cuts = df.select(order.alias("_o")).approxQuantile("_o", [i / n for i in range(1, n)], 0.2 / n)
     ranges = Bucketizer(splits=[-float("inf"), *sorted({c for c in cuts if c > -9e18} | {0.0}), float("inf")],
                         inputCol="_o", outputCol="_range")
@@ -113,7 +117,7 @@ def with_next_row(df: DataFrame, key: str, tie: str, columns: list[str]) -> Data
     copies = df.sparkSession.createDataFrame(
         [(heads[i]["_o"], heads[i - 1]["_range"]) for i in range(len(heads))], "_o double, _to double")
     ends = keyed.join(F.broadcast(copies), "_o").withColumn("_range", F.col("_to")).drop("_to").withColumn("_end", F.lit(1))
-    rows = keyed.withColumn("_end", F.lit(0)).unionByName(ends)
+    rows = keyed.withColumn("_end", F.lit(0)).unionByName(ends).repartition(tasks, "_range")
     window = Window.partitionBy("_range").orderBy("_end", F.desc_nulls_last(key), tie)
     return (rows.select("*", *(F.lead(c).over(window).alias(f"next_{c}") for c in columns))
             .filter("_end = 0").drop("_o", "_range", "_end"))

@@ -20,10 +20,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.blocks import LOWER, TextBlock, Words, frugal, prepare_workers, text_blocks, words
+from basketlens.llm.samples import labelled_sample
 
 FEATURES = 1 << 17
 SEQUENCE = 64                 # words of a training sequence
@@ -183,11 +184,10 @@ def predict(model: LanguageModel, block: TextBlock) -> tuple[list[str], np.ndarr
 
 def training_sample(docs: DataFrame, per_language: int, usual_chars: int) -> list[tuple[str, str]]:
     """Text and lang of up to ``per_language`` documents of each language, in hash order, long texts last."""
-    order = Window.partitionBy("lang").orderBy("long", "h", "doc_id")
-    chosen = (docs.filter("lang is not null and text is not null")
-              .select("doc_id", "lang", (F.char_length("text") > usual_chars).alias("long"), F.xxhash64("doc_id").alias("h"))
-              .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).select("doc_id").distinct())
-    rows = docs.filter("lang is not null and text is not null").join(F.broadcast(chosen), "doc_id", "left_semi")
+    known = docs.filter("lang is not null and text is not null")
+    chosen = labelled_sample(known.select("doc_id", "lang", (F.char_length("text") > usual_chars).alias("long")),
+                             "lang", per_language).select("doc_id").distinct()
+    rows = known.join(F.broadcast(chosen), "doc_id", "left_semi")
     return [(r["text"], r["lang"]) for r in rows.select("doc_id", "text", "lang").orderBy("doc_id", "text").collect()]
 
 

@@ -26,13 +26,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from basketlens.config import ship_code
 from basketlens.llm.blocks import TextBlock, owners, text_blocks, words
 from basketlens.llm.language import distinct_words, is_held_out
+from basketlens.llm.samples import labelled_sample
 
 DECAY = 0.6          # weight of one letter of spread
 SLOPE = 5.0          # turns machine values, of which 0 is the boundary, into probabilities
@@ -205,9 +206,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, per_class: int, usual_ch
     """Up to ``per_class`` labelled texts of each class in hash order, long texts last."""
     known = labels.filter("toxic is not null").groupBy("doc_id").agg((F.max("toxic") == 1).alias("bad"))
     lengths = docs.filter("text is not null").select("doc_id", (F.char_length("text") > usual_chars).alias("long"))
-    chosen = (lengths.join(known, "doc_id").withColumn("n", F.row_number().over(
-        Window.partitionBy("bad").orderBy("long", F.xxhash64("doc_id"), "doc_id")))
-        .filter(F.col("n") <= per_class).select("doc_id", "bad").distinct())
+    chosen = labelled_sample(lengths.join(known, "doc_id"), "bad", per_class)
     rows = docs.filter("text is not null").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "bad")
     return [(r["text"], r["bad"]) for r in rows.orderBy("doc_id", "text").collect()]
 
