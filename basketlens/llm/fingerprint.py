@@ -117,7 +117,8 @@ def with_next_row(df: DataFrame, key: str, tie: str, columns: list[str], range_b
     copies = df.sparkSession.createDataFrame(
         [(heads[i]["_o"], heads[i - 1]["_range"]) for i in range(len(heads))], "_o double, _to double")
     ends = keyed.join(F.broadcast(copies), "_o").withColumn("_range", F.col("_to")).drop("_to").withColumn("_end", F.lit(1))
-    rows = keyed.withColumn("_end", F.lit(0)).unionByName(ends).repartition(tasks, "_range")
+    rows = keyed.withColumn("_end", F.lit(0)).unionByName(ends)
+    rows = rows.withColumn("_range", F.col("_range").cast("int")).repartition(tasks, "_range")
     window = Window.partitionBy("_range").orderBy("_end", F.desc_nulls_last(key), tie)
     return (rows.select("*", *(F.lead(c).over(window).alias(f"next_{c}") for c in columns))
             .filter("_end = 0").drop("_o", "_range", "_end"))
