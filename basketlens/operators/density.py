@@ -5,14 +5,14 @@ Steps, all as Spark jobs:
 1. identical vectors are collapsed into one weighted point (their key is
    the smallest customer_id), so repeated customers never produce a
    quadratic number of pairs;
-2. neighbour pairs within ``eps`` are found on a grid of point blocks: each
-   task computes one block pair's distances with NumPy and emits only the
-   pairs within ``eps``;
+2. every point belongs to the nearest of some pivots, and is copied to the
+   cell of another pivot only if it lies within ``eps`` of the border between
+   the two; so each cell holds all neighbours of its own points;
 3. a point is core when its neighbours, counted with multiplicity and
    including itself, reach ``min_points``;
-4. clusters are the connected components of core points, found by
-   propagating the smallest key along core-core pairs until nothing
-   changes (the labels are checkpointed every round);
+4. each cell joins its core points into components and sends on one label per
+   point, never the near pairs; a core point copied to other cells links their
+   components, and these links are followed until no label changes;
 5. a border point joins the smallest cluster among its core neighbours;
    clusters are numbered by their smallest core customer_id.
 """
@@ -20,6 +20,7 @@ Steps, all as Spark jobs:
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,38 +39,59 @@ def collapse_identical(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     return groups, members
 
 
-def neighbour_pairs(vectors: DataFrame, eps: float, block_size: int = 2048) -> DataFrame:
-    """All ordered pairs (a, b) of distinct vectors with distance <= eps, self pairs included."""
-    n = vectors.count()
-    b = max(1, math.ceil(n / block_size))
-    blk = F.pmod(F.xxhash64("key"), F.lit(b)).cast("int")
-    base = vectors.select("key", "features", blk.alias("blk"))
-    seq = F.explode(F.sequence(F.lit(0), F.lit(b - 1)))
-    rows = base.select(F.col("blk").alias("bi"), seq.alias("bj"), F.lit(0).alias("side"), "key", "features")
-    cols = base.select(seq.alias("bi"), F.col("blk").alias("bj"), F.lit(1).alias("side"), "key", "features")
-    eps2 = eps * eps
-
-    def near(pdf: pd.DataFrame) -> pd.DataFrame:
-        left = pdf[pdf["side"] == 0]
-        right = pdf[pdf["side"] == 1]
-        if left.empty or right.empty:
-            return pd.DataFrame(columns=["a", "b"])
-        xl = np.stack(left["features"].to_numpy())
-        xr = np.stack(right["features"].to_numpy())
-        kl = left["key"].to_numpy()
-        kr = right["key"].to_numpy()
-        out_a, out_b = [], []
-        step = 512
-        for s in range(0, len(xl), step):
-            diff = xl[s:s + step, None, :] - xr[None, :, :]
-            d2 = np.einsum("ijk,ijk->ij", diff, diff)
-            i, j = np.nonzero(d2 <= eps2)
-            out_a.append(kl[s:s + step][i])
-            out_b.append(kr[j])
-        return pd.DataFrame({"a": np.concatenate(out_a), "b": np.concatenate(out_b)})
+def near_tiles(a: np.ndarray, b: np.ndarray, eps: float, size: int = 1 << 21) -> Iterator[tuple[int, np.ndarray]]:
+    """Whether each point of ``a`` is within ``eps`` of each of ``b``, as (first row, booleans) of bounded size."""
+    step = max(1, size // max(len(b), 1))
+    for begin in range(0, len(a), step):
+        tile = a[begin:begin + step]
+        squares = np.zeros((len(tile), len(b)))
+        for i in range(a.shape[1]):
+            squares += (tile[:, i, None] - b[None, :, i]) ** 2
+        yield begin, squares <= eps * eps
+
+
+def local_components(x: np.ndarray, eps: float) -> np.ndarray:
+    """For each point the first point that it reaches by steps of at most ``eps``."""
+    found, left = np.arange(len(x)), np.arange(len(x))
+    while len(left):
+        first, front, left = left[0], left[:1], left[1:]
+        while len(front) and len(left):
+            hit = np.zeros(len(left), bool)
+            for _, near in near_tiles(x[front], x[left], eps):
+                hit |= near.any(axis=0)
+            front, left = left[hit], left[~hit]
+            found[front] = first
+    return found
+
+
+def pivot_cells(vectors: DataFrame, eps: float, cell_size: int, max_pivots: int = 4096) -> DataFrame:
+    """``vectors`` by cell: each point in its nearest pivot's (``home``) and in those whose border is within ``eps``.
+
+    Pivots are points chosen by hash, one for about ``cell_size`` points and
+    at most ``max_pivots``, beyond which cells grow.
+    """
+    n = min(max_pivots, max(1, math.ceil(vectors.count() / cell_size)))
+    chosen = vectors.orderBy(F.xxhash64("key"), "key").limit(n).select("features").collect()
+    pivots = np.array([r["features"] for r in chosen], dtype=float)
+    apart = np.sqrt(((pivots[:, None] - pivots[None]) ** 2).sum(-1)) if n <= 256 else None
+
+    def assign(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for begin in range(0, len(batch), 512):
+                rows = batch.iloc[begin:begin + 512]
+                x = np.stack(rows["features"].to_numpy())
+                squares = (x * x).sum(1)[:, None] + (pivots * pivots).sum(1) - 2 * x @ pivots.T
+                home = squares.argmin(1)
+                between = apart[home] if apart is not None else np.stack(
+                    [np.sqrt(((pivots - pivots[h]) ** 2).sum(1)) for h in home])
+                # Distance to the plane halfway between two pivots, with room for rounding.
+                near = squares - squares[np.arange(len(x)), home][:, None] <= 2 * between * eps + 1e-6
+                i, cell = np.nonzero(near)
+                yield rows.iloc[i].assign(cell=cell.astype(np.int32), home=cell == home[i])
 
     ship_code(vectors.sparkSession)
-    return rows.unionByName(cols).groupBy("bi", "bj").applyInPandas(near, "a string, b string")
+    return vectors.select("key", "w", "features").mapInPandas(
+        assign, "key string, w bigint, features array<double>, cell int, home boolean")
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -98,30 +120,48 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def dbscan(points: DataFrame, eps: float = 0.5, min_points: int = 5, block_size: int = 2048) -> DataFrame:
-    """customer_id, cluster (-1 for noise), is_core and n_neighbours (self included)."""
+    """customer_id, cluster (-1 for noise), is_core and n_neighbours (self included).
+
+    ``block_size`` is the number of points that a cell should have of its own.
+    """
     vectors, members = collapse_identical(points)
     vectors = checkpoint(vectors)
-    pairs = checkpoint(neighbour_pairs(vectors, eps, block_size))
-    weights = vectors.select(F.col("key").alias("b"), "w")
-    counts = (pairs.join(weights, "b").groupBy("a").agg(F.sum("w").alias("n_neighbours"))
-              .withColumnRenamed("a", "key"))
-    status = checkpoint(counts.withColumn("is_core", F.col("n_neighbours") >= min_points))
-    cores = status.filter("is_core").select("key")
-    core_edges = (pairs.filter(F.col("a") != F.col("b"))
-                  .join(cores.withColumnRenamed("key", "a"), "a", "left_semi")
-                  .join(cores.withColumnRenamed("key", "b"), "b", "left_semi"))
-    comp = connected_components(cores, core_edges)
-    numbers = with_global_position(comp.select("label").distinct(), [F.col("label")], "_n").select(
-        "label", (F.col("_n") - 1).cast("int").alias("cluster"))
-    core_cluster = comp.join(numbers, "label").select("key", "cluster")
-    border = (pairs.join(core_cluster.withColumnRenamed("key", "b"), "b")
-              .groupBy("a").agg(F.min("cluster").alias("border_cluster")).withColumnRenamed("a", "key"))
-    per_vec = (status.join(core_cluster, "key", "left").join(border, "key", "left")
-               .select("key", "n_neighbours", "is_core",
-                       F.when(F.col("is_core"), F.col("cluster"))
-                       .otherwise(F.coalesce(F.col("border_cluster"), F.lit(-1))).cast("int").alias("cluster")))
-    return members.join(per_vec, "key").select("customer_id", "cluster", "is_core",
-                                               F.col("n_neighbours").cast("bigint"))
+    if not vectors.limit(1).count():
+        return members.selectExpr("customer_id", "-1 as cluster", "false as is_core", "0L as n_neighbours")
+    cells = checkpoint(pivot_cells(vectors, eps, block_size))
+
+    def count(cell: pd.DataFrame) -> pd.DataFrame:
+        x, w, home = np.stack(cell["features"].to_numpy()), cell["w"].to_numpy(), cell["home"].to_numpy()
+        sums = [near @ w for _, near in near_tiles(x[home], x, eps)]
+        return pd.DataFrame({"key": cell["key"][home], "n_neighbours": np.concatenate([np.zeros(0, np.int64), *sums])})
+
+    def join_up(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values("key")
+        x, core = np.stack(cell["features"].to_numpy()), cell["is_core"].to_numpy()
+        first = local_components(x[core], eps)
+        names = cell["key"][core].to_numpy()
+        out = [cell[core][["key", "home", "is_core"]].assign(root=names[first])]
+        border = cell[cell["home"] & ~core][["key", "home", "is_core"]]
+        for begin, near in near_tiles(x[cell["home"].to_numpy() & ~core], x[core], eps):
+            i, j = np.nonzero(near)
+            pairs = np.unique(np.stack([i + begin, first[j]]), axis=1)
+            out.append(border.iloc[pairs[0]].assign(root=names[pairs[1]]))
+        return pd.concat(out)
+
+    status = checkpoint(cells.groupBy("cell").applyInPandas(count, "key string, n_neighbours bigint")
+                        .withColumn("is_core", F.col("n_neighbours") >= min_points))
+    parts = checkpoint(cells.join(status.select("key", "is_core"), "key").groupBy("cell").applyInPandas(
+        join_up, "key string, home boolean, is_core boolean, root string"))
+    own = parts.filter("is_core and home").select("key", F.col("root").alias("a"))
+    links = (own.join(parts.filter("is_core and not home").select("key", F.col("root").alias("b")), "key")
+             .filter("a != b").select("a", "b").distinct())
+    roots = connected_components(parts.filter("is_core").select(F.col("root").alias("key")).distinct(), links)
+    numbers = with_global_position(roots.select("label").distinct(), [F.col("label")], "_n")
+    clusters = roots.join(numbers, "label").select(F.col("key").alias("root"), (F.col("_n") - 1).cast("int").alias("cluster"))
+    joined = parts.filter("home").join(clusters, "root").groupBy("key").agg(F.min("cluster").alias("cluster"))
+    found = status.join(joined, "key", "left").select(
+        "key", F.coalesce("cluster", F.lit(-1)).alias("cluster"), "is_core", "n_neighbours")
+    return members.join(found, "key").select("customer_id", "cluster", "is_core", "n_neighbours")
 
 
 def segmentation_metrics(labels: DataFrame, points: DataFrame, block_size: int = 2048) -> DataFrame:

@@ -97,6 +97,15 @@ def test_dbscan_equals_brute_force(spark, cloud):
         assert got[i].cluster == want
 
 
+def test_dbscan_joins_a_chain_across_cells(spark):
+    """Two long rows of points, each a single cluster although it runs through many cells."""
+    rows = [((0.4 * i, y, 0.0), 0) for y in (0.0, 2.0) for i in range(150)]
+    got = dn.dbscan(_points(spark, rows).drop("cluster"), eps=0.5, min_points=3, block_size=10).collect()
+    assert {(int(r.customer_id[1:]) // 150, r.cluster) for r in got} == {(0, 0), (1, 1)}
+    assert len(got) == 300 and sum(not r.is_core for r in got) == 4
+    assert dn.dbscan(_points(spark, rows).drop("cluster").limit(0)).count() == 0
+
+
 def test_inertia_and_nearest_centre(spark, cloud):
     pts = _points(spark, cloud)
     x = np.array([p[0] for p in cloud], dtype=float)
