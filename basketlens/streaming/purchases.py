@@ -29,6 +29,10 @@ from basketlens.operators.purchases import is_promo_flag, latest_per_key
 from basketlens.schema import raw_schema
 
 
+# Customer and date of the version that a changed purchase replaced, stored beside it.
+REPLACED = ["_old_customer", "_old_date"]
+
+
 def _changes(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame | None:
     try:
         df = spark.read.parquet(path)
@@ -36,7 +40,7 @@ def _changes(spark: SparkSession, path: str, before_batch: int | None = None) ->
         return None
     if before_batch is not None:
         df = df.filter(F.col("batch_id") < before_batch)
-    return df
+    return df.drop(*REPLACED)
 
 
 def _latest_snapshot(spark: SparkSession, target_dir: str, before_batch: int | None) -> tuple[int, DataFrame | None]:
@@ -62,8 +66,10 @@ def current_table(spark: SparkSession, target_dir: str, before_batch: int | None
     if ch is not None:
         ch = ch.filter(F.col("batch_id") > upto)
     if snap is not None:
+        if ch is None or ch.isEmpty():
+            return snap    # has one row per transaction
         snap = snap.withColumn("batch_id", F.lit(upto))
-        ch = snap if ch is None else snap.unionByName(ch)
+        ch = snap.unionByName(ch)
     if ch is None:
         return None
     return latest_per_key(ch, "transaction_id", "ingested_at", ["batch_id"]).drop("batch_id")
@@ -97,42 +103,50 @@ class PurchaseStream:
         return base if batch_id is None else os.path.join(base, f"batch_id={batch_id}")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch: upsert purchases, then refresh the touched customers and dates."""
+        """Apply one micro-batch: upsert purchases, then refresh the touched customers and dates.
+
+        The stored purchases are read once for the versions that the batch
+        replaces, and once for the rows of touched customers and dates.
+        """
         spark = self.spark
         rows = latest_per_key(batch, "transaction_id", "ingested_at")
         before = current_table(spark, self.target_dir, before_batch=batch_id)
-        if before is not None:
-            prev = before.join(rows.select("transaction_id"), "transaction_id", "left_semi")
-            candidates = prev.withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
-            winners = latest_per_key(candidates, "transaction_id", "ingested_at", ["_new"])
-            changed = winners.filter("_new").drop("_new")
+        if before is None:
+            changed = rows.withColumns({"_old_customer": F.lit(None).cast("string"), "_old_date": F.lit(None).cast("date")})
         else:
-            prev = None
-            changed = rows
+            old = before.join(batch.select("transaction_id"), "transaction_id", "left_semi").select(
+                "transaction_id", F.col("ingested_at").alias("_old_arrival"),
+                F.col("customer_id").alias("_old_customer"), F.col("date").alias("_old_date"))
+            newest = F.col("_old_arrival").isNull() | F.coalesce(F.col("ingested_at") >= F.col("_old_arrival"), F.lit(False))
+            changed = rows.join(old, "transaction_id", "left").filter(newest).drop("_old_arrival")
         changed.write.mode("overwrite").parquet(self._path("purchases", batch_id))
-        changed = spark.read.parquet(self._path("purchases", batch_id))
-        after = current_table(spark, self.target_dir)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+        if self.rfm or self.uptake:
+            changed = spark.read.parquet(self._path("purchases", batch_id))
+            after = current_table(spark, self.target_dir).select("customer_id", "date", "amount", "promo_code_applied").persist()
+            try:
+                self._refresh(changed, after, batch_id)
+            finally:
+                after.unpersist()
+
+    def _refresh(self, changed: DataFrame, after: DataFrame, batch_id: int) -> None:
+        """Write the figures of all customers and dates that the changed purchases have or had."""
+        def touched(key: str, old: str) -> DataFrame:
+            keys = changed.select(F.explode(F.array(key, old)).alias(key))
+            return keys.filter(F.col(key).isNotNull()).distinct()
+
         if self.rfm:
-            keys = changed.select("customer_id")
-            if prev is not None:
-                keys = keys.unionByName(prev.join(changed.select("transaction_id"), "transaction_id", "left_semi")
-                                        .select("customer_id"))
-            keys = keys.filter(F.col("customer_id").isNotNull()).distinct()
+            keys = touched("customer_id", "_old_customer")
             fresh = rfm_fixed(after.join(keys, "customer_id", "left_semi"), self.reference_date)
             out = (keys.join(fresh, "customer_id", "left")
                    .withColumn("_deleted", F.col("frequency").isNull()))
             out.write.mode("overwrite").parquet(self._path("rfm", batch_id))
         if self.uptake:
-            keys = changed.select("date")
-            if prev is not None:
-                keys = keys.unionByName(prev.join(changed.select("transaction_id"), "transaction_id", "left_semi")
-                                        .select("date"))
-            keys = keys.filter(F.col("date").isNotNull()).distinct()
+            keys = touched("date", "_old_date")
             fresh = daily_promo_uptake(after.join(keys, "date", "left_semi"))
             out = keys.join(fresh, "date", "left").withColumn("_deleted", F.col("lines").isNull())
             out.write.mode("overwrite").parquet(self._path("uptake", batch_id))
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch_id)
 
     def compact(self, upto: int) -> None:
         """Write the current purchases up to batch ``upto`` as a snapshot.
