@@ -51,6 +51,18 @@ def test_exact_silhouette_equals_brute_force(spark, cloud):
     assert got.silhouette == pytest.approx(_silhouette(x, lab), rel=1e-9, abs=1e-9)
 
 
+def test_silhouettes_of_several_labellings(spark, cloud):
+    x = np.array([p[0] for p in cloud], dtype=float)
+    lab = np.array([p[1] for p in cloud])
+    two = lab // 2 * 7 - 1                       # labels with gaps, one negative
+    points = spark.createDataFrame([(f"C{i:04d}", list(map(float, v)), [int(a), int(b)])
+                                    for i, (v, a, b) in enumerate(zip(x, lab, two))],
+                                   "customer_id string, features array<double>, labels array<int>")
+    blocks = sg.silhouettes(points.repartition(3), block_size=11, own_sums=200)
+    got = {r.t: r.silhouette for r in blocks.collect()}
+    assert got == {0: pytest.approx(_silhouette(x, lab), rel=1e-9), 1: pytest.approx(_silhouette(x, two), rel=1e-9)}
+
+
 def test_squared_silhouette_equals_brute_force(spark, cloud):
     x = np.array([p[0] for p in cloud], dtype=float)
     lab = np.array([p[1] for p in cloud])
