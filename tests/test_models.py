@@ -156,3 +156,16 @@ def test_components_of_a_long_chain(spark):
     got = {r.key: r.label for r in dn.connected_components(verts, edges).collect()}
     assert all(got[k] == "K0000" for k in keys)
     assert got["Z1"] == got["Z2"] == "Z1"
+
+
+def test_best_products_equal_brute_force(spark):
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(30, 4)).astype("float32"), rng.normal(size=(5000, 4)).astype("float32")
+    tables = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "id int, features array<float>") for m in (x, y)]
+    got = rx.best_products(tables[0], tables[1].coalesce(1), 10)
+    found = {}
+    for r in got.collect():
+        found.setdefault(r.user_index, []).append((-r.score, r.item_index))
+    want = np.argsort(-(x @ y.T), axis=1)[:, :10]
+    assert {u: [i for _, i in sorted(v)[:10]] for u, v in found.items()} == {u: w.tolist() for u, w in enumerate(want)}
+    assert all(len(v) <= 30 for v in found.values())     # of three product blocks
