@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from basketlens.operators import density as dn
+from basketlens.operators import nmf as nm
 from basketlens.operators import recommend as rx
 from basketlens.operators import segment as sg
 
@@ -169,3 +170,12 @@ def test_best_products_equal_brute_force(spark):
     want = np.argsort(-(x @ y.T), axis=1)[:, :10]
     assert {u: [i for _, i in sorted(v)[:10]] for u, v in found.items()} == {u: w.tolist() for u, w in enumerate(want)}
     assert all(len(v) <= 30 for v in found.values())     # of three product blocks
+
+
+def test_factorisation_sums_and_ranks(spark):
+    at, chosen, weights = np.array([2, 0, 2]), np.array([0, 1, 1]), np.array([1.0, 2.0, 3.0])
+    assert nm.sums_at(at, 4, np.array([[1.0, 5.0], [2.0, 7.0]]), chosen, weights).tolist() == [[4, 14], [0, 0], [7, 26], [0, 0]]
+    w, h = np.array([[1.0], [0.0]]), np.array([[1.0], [3.0], [3.0], [2.0]])
+    blocks = spark.sparkContext.parallelize([(np.array([4, 9]), None, None, None, w)], 1)
+    assert nm.nmf_top_n(blocks, h, 3).collect() == [(4, 1, 3.0, 1), (4, 2, 3.0, 2), (4, 3, 2.0, 3),
+                                                    (9, 0, 0.0, 1), (9, 1, 0.0, 2), (9, 2, 0.0, 3)]
