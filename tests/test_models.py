@@ -179,3 +179,13 @@ def test_factorisation_sums_and_ranks(spark):
     blocks = spark.sparkContext.parallelize([(np.array([4, 9]), None, None, None, w)], 1)
     assert nm.nmf_top_n(blocks, h, 3).collect() == [(4, 1, 3.0, 1), (4, 2, 3.0, 2), (4, 3, 2.0, 3),
                                                     (9, 0, 0.0, 1), (9, 1, 0.0, 2), (9, 2, 0.0, 3)]
+
+
+def test_near_points_are_exact_at_the_border():
+    """Distances of exactly eps count, also among points that lie far out, where a matrix product is rounded."""
+    rng = np.random.default_rng(3)
+    a = rng.integers(-40, 40, (300, 3)) * 0.125 + np.array([4096.0, 0, 0])
+    b = np.concatenate([a[:200] + [0.5, 0, 0], a[100:] + [0, 0.5 + 2 ** -40, 0], a[:5] * 50])
+    near = np.concatenate([tile for _, tile in dn.near_tiles(a, b, 0.5, size=4000)])
+    assert (near == (((a[:, None] - b[None]) ** 2).sum(-1) <= 0.25)).all() and near[range(200), range(200)].all()
+    assert [tile.shape for _, tile in dn.near_tiles(a, b[:0], 0.5)] == [(300, 0)]
