@@ -50,6 +50,14 @@ def test_exports_read_back_as_current_purchases(spark, odd, tmp_path):
     assert _bag(from_csv) == _bag(no_empty)
 
 
+def test_exports_take_little_more_space_than_their_content(spark, sf001, tmp_path):
+    sources.export_csv_json(spark, sf001, str(tmp_path / "export"))
+    for kind in ("csv", "json"):
+        parts = list((tmp_path / "export" / kind).glob("part-*"))
+        plain = sum(len(r.value.encode()) + 1 for r in spark.read.text([str(p) for p in parts]).collect())
+        assert 0 < sum(p.stat().st_size for p in parts) < plain / 3
+
+
 def test_glob_without_files_gives_empty_table(spark, tmp_path):
     df = fs.read_many_files(spark, str(tmp_path / "nothing" / "*"), raw_schema("purchases"))
     assert df.count() == 0 and df.columns == raw_schema("purchases").fieldNames()
