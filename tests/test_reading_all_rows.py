@@ -1,5 +1,7 @@
 """Readers keep every row and column of deliveries that differ in form."""
 
+import gzip
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -23,6 +25,13 @@ def test_files_with_other_columns(spark, tmp_path):
     assert sorted(map(tuple, rows), key=str) == sorted([("1", "2", None), ("10", "20", None), ("3", "4", None), ("5", None, "6")], key=str)
 
 
+def test_compressed_files_are_read_by_the_format_inside(spark, tmp_path):
+    (tmp_path / "a.json.gz").write_bytes(gzip.compress(b'{"x": "1", "y": "2"}\n'))
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"x,y\n3,4\n"))
+    rows = fs.read_many_files(spark, str(tmp_path / "*.gz"), StructType.fromDDL("x string, y string")).collect()
+    assert sorted(map(tuple, rows)) == [("1", "2"), ("3", "4")]
+
+
 def test_plain_csv_is_read_by_several_tasks(spark, tmp_path):
     path = tmp_path / "big.csv"
     path.write_text("id,name\n" + "".join(f"{i},name {i}\n" for i in range(20_000)))
