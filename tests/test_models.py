@@ -64,6 +64,21 @@ def test_silhouettes_of_several_labellings(spark, cloud):
     assert got == {0: pytest.approx(_silhouette(x, lab), rel=1e-9), 1: pytest.approx(_silhouette(x, two), rel=1e-9)}
 
 
+def test_two_blocks_share_their_distances():
+    rng = np.random.default_rng(3)
+    names = [np.arange(3), np.arange(2)]
+    points = [rng.normal(size=(n, 4)) for n in (70, 45)]
+    labels = [np.sort(rng.integers(0, 6, len(x))) for x in points]
+    blocks = [sg._Block({"block": i, "n": len(x), "x": x.tobytes(),
+                         "labels": np.column_stack([lab // 2, lab % 2]).astype(np.int32).tobytes()}, names)
+              for i, (x, lab) in enumerate(zip(points, labels))]
+    blocks[0].meet(blocks[1])
+    apart = np.linalg.norm(points[0][:, None] - points[1][None], axis=2)
+    members = [np.column_stack([np.eye(3)[lab // 2], np.eye(2)[lab % 2]]) for lab in labels]
+    assert np.allclose(blocks[0].sums, apart @ members[1])
+    assert np.allclose(blocks[1].sums, apart.T @ members[0])
+
+
 def test_squared_silhouette_equals_brute_force(spark, cloud):
     x = np.array([p[0] for p in cloud], dtype=float)
     lab = np.array([p[1] for p in cloud])
