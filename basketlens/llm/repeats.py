@@ -190,12 +190,14 @@ def _repeated_strings(table: pa.RecordBatch) -> pa.RecordBatch:
     size, n = np.diff(cuts), table.num_rows
     text = np.insert(np.frombuffer(data, np.uint8)[cuts[0]:cuts[-1]], cuts[1:] - cuts[0], 0)
     begins = cuts[:-1] - cuts[0] + np.arange(n)
-    room = np.repeat(begins + size, size + 1) - np.arange(len(text))
     order = suffix_array(text, LENGTH)
-    order = order[room[order] >= LENGTH]
+    room = np.repeat((begins + size).astype(order.dtype), size + 1)
+    room -= np.arange(len(text), dtype=order.dtype)
+    order = order[(room >= LENGTH)[order]]
+    del room
     fresh = ~same_prefix(text, order, LENGTH)
     earliest = np.minimum.reduceat(order, np.flatnonzero(fresh)) if len(order) else order
-    repeats = np.sort(order[order != earliest[np.cumsum(fresh) - 1]])
+    repeats = np.sort(order[order != earliest[np.cumsum(fresh, dtype=order.dtype) - 1]])
     of = np.searchsorted(begins, repeats, "right") - 1
     new = np.flatnonzero(np.append(True, (np.diff(repeats) > 1) | (np.diff(of) > 0))[:len(repeats)])
     last = np.append(new[1:], len(repeats))[:len(new)] - 1

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -84,6 +85,15 @@ def test_similar_documents_odd_rows(odd_docs, no_docs):
     assert similar_documents(no_docs).count() == 0
 
 
+def test_searching_passages_takes_little_memory():
+    text = np.random.default_rng(1).integers(97, 101, 1 << 20).astype(np.uint8)
+    tracemalloc.start()
+    suffix_array(text, 100)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 30 * len(text)
+
+
 def test_suffix_array_equals_sorting():
     rng = np.random.default_rng(1)
     for _ in range(200):
