@@ -6,6 +6,7 @@ import re
 
 from basketlens.operators import features as fx
 from basketlens.operators.purchases import current_purchases
+from basketlens.schema import raw_schema
 from basketlens.sources.tables import read_raw
 
 
@@ -44,3 +45,21 @@ def test_active_matrix_aggregate_reads_purchases_once(spark, sf001):
     fx.feature_matrix_active(current_purchases(t["purchases"]), t["shoppers"], t["catalogue"], t["promo_offers"],
                              stage=stage)
     assert len([l for l in captured[0].splitlines() if "ReadSchema" in l and "ingested_at" in l]) == 1
+
+
+def test_large_tables_get_more_tasks_than_the_session_starts_with(spark, tmp_path):
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "8")
+    other.createDataFrame([], raw_schema("purchases")).write.parquet(str(tmp_path / "purchases.parquet"))
+    plan = _plan(current_purchases(read_raw(other, str(tmp_path), "purchases")))
+    assert re.search(r"hashpartitioning\(transaction_id#\d+, 200\)", plan)
+
+
+def test_finer_settings_of_the_session_stay(spark, tmp_path):
+    other = spark.newSession()
+    finer = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "900", "spark.sql.files.maxPartitionBytes": "1m"}
+    for name, value in finer.items():
+        other.conf.set(name, value)
+    other.createDataFrame([], raw_schema("purchases")).write.parquet(str(tmp_path / "purchases.parquet"))
+    read_raw(other, str(tmp_path), "purchases")
+    assert {name: other.conf.get(name) for name in finer} == finer
