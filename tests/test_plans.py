@@ -4,6 +4,9 @@ import contextlib
 import io
 import re
 
+import numpy as np
+
+from basketlens.operators import density as dn
 from basketlens.operators import features as fx
 from basketlens.operators.purchases import current_purchases
 from basketlens.schema import raw_schema
@@ -63,3 +66,9 @@ def test_finer_settings_of_the_session_stay(spark, tmp_path):
     other.createDataFrame([], raw_schema("purchases")).write.parquet(str(tmp_path / "purchases.parquet"))
     read_raw(other, str(tmp_path), "purchases")
     assert {name: other.conf.get(name) for name in finer} == finer
+
+
+def test_cells_of_near_customers_are_dealt_by_their_number(spark):
+    vectors = spark.createDataFrame([(f"C{i}", [float(i)]) for i in range(20)], "key string, features array<double>").coalesce(1)
+    cells = dn.pivot_cells(vectors, np.arange(0.0, 20, 4)[:, None], eps=0.5)
+    assert cells.rdd.getNumPartitions() == 10
