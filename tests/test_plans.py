@@ -5,10 +5,12 @@ import io
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from basketlens.operators import density as dn
 from basketlens.operators import features as fx
 from basketlens.operators.purchases import current_purchases
+from basketlens.plans import segment
 from basketlens.schema import raw_schema
 from basketlens.sources.tables import read_raw
 
@@ -72,3 +74,17 @@ def test_cells_of_near_customers_are_dealt_by_their_number(spark):
     vectors = spark.createDataFrame([(f"C{i}", [float(i)]) for i in range(20)], "key string, features array<double>").coalesce(1)
     cells = dn.pivot_cells(vectors, np.arange(0.0, 20, 4)[:, None], eps=0.5)
     assert cells.rdd.getNumPartitions() == 10
+
+
+def test_standardised_points_build_the_features_once(spark, monkeypatch):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def spend(i):
+        built.add(1)
+        return float(i)
+
+    rows = spark.range(10).select(F.col("id").cast("string").alias("customer_id"), spend("id").alias("spend"))
+    monkeypatch.setattr(segment, "feature_matrix_all", lambda *_: rows)
+    assert segment._points(spark, "").count() == 10
+    assert built.value == 10
